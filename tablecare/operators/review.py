@@ -74,7 +74,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     return (
         sorted_rows.join(F.broadcast(offsets), part == F.col("_p"))
-        .withColumn(name, F.col("_off") + F.bitwiseAND(F.col("_mid"), F.lit(mask)) + 1)
+        .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)) + 1)
         .drop("_p", "_off", "_mid")
     )
 
