@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import os
 import pkgutil
 
 import pytest
@@ -23,11 +24,16 @@ def _pairs():
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(data_dir):
+    return duck(data_dir)
 
 
 @pytest.mark.parametrize("fn,sql", _pairs())
-def test_query_matches_sql(spark, sf001, con, fn, sql):
-    assert_same(fn(spark, sf001), con, sql)
+def test_query_matches_sql(spark, data_dir, con, fn, sql):
+    assert_same(fn(spark, data_dir), con, sql)
