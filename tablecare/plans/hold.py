@@ -156,3 +156,46 @@ def run_hold_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResul
     cleaned, published = publish_one(spark, "hold_register", clean_hold_register(raw, "raise", suggestions), out_root)
     summary, checks = report("hold_register", summary, hold_checks(cleaned))
     return JobResult(cleaned, summary, checks, published)
+
+
+def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply later hold updates (close date, duration) to the cleaned hold table.
+
+    `updates` has hold_id, hold_date, hold_close_date, hold_duration_days and
+    updated_at. A hold is identified by its normalized id and its hyphenated hold
+    date, because ids alone are reused. The latest update per hold wins and its
+    non-null values replace the stored ones; the duration check then runs again, so
+    a flag can only go from 'Valid' to 'Unclear'. Rows without an update are
+    unchanged and the row count is kept.
+    """
+    latest = (
+        updates.select(
+            normalize_id("hold_id").alias("_uid"),
+            hyphenated("hold_date").alias("_udate"),
+            F.struct(
+                F.col("updated_at"),
+                read_date(F.col("hold_close_date").cast("string"), ISO).alias("close"),
+                F.col("hold_duration_days").cast("int").alias("days"),
+            ).alias("_u"),
+        )
+        .groupBy("_uid", "_udate")
+        .agg(F.max("_u").alias("_u"))
+    )
+    cond = (F.col("hold_id") == F.col("_uid")) & F.col("hold_date").eqNullSafe(F.col("_udate"))
+    joined = cleaned.join(latest, cond, "left")
+    updated = joined.withColumns(
+        {
+            "hold_close_date": F.coalesce(F.col("_u.close"), F.col("hold_close_date")),
+            "hold_duration_days": F.coalesce(F.col("_u.days"), F.col("hold_duration_days")),
+        }
+    ).drop("_uid", "_udate", "_u")
+    return repair.flag_duration_mismatch(
+        updated, "hold_date_validation", read_date("hold_date", ISO), F.col("hold_close_date"), "hold_duration_days"
+    ).select(*COLUMNS)
+
+
+def unmatched_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates naming a hold that the cleaned table does not contain."""
+    keys = cleaned.select(F.col("hold_id").alias("_cid"), F.col("hold_date").alias("_cdate")).distinct()
+    cond = (normalize_id(updates["hold_id"]) == F.col("_cid")) & hyphenated("hold_date").eqNullSafe(F.col("_cdate"))
+    return updates.join(keys, cond, "left_anti")

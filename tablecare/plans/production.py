@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.dates import read_production_date, to_production_date_checked
 from tablecare.functions.labels import production_line
+from tablecare.functions.text import key_of
 from tablecare.operators import audit, duplicates, review
 from tablecare.plans.common import JobResult, publish_one, report
 from tablecare.sources.schemas import PRODUCTION_CLEAN
@@ -101,3 +102,22 @@ def run_production_job(spark: SparkSession, raw: DataFrame, out_root: str) -> Jo
 def read_date_column(c: str = "date") -> Column:
     """The production date as the job reads it, NULL when it does not read."""
     return read_production_date(c)
+
+
+def merge_increment(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """The cleaned table plus every cleaned batch row that is not already in it.
+
+    The batch is cleaned like the whole log (standardized, then one row per group of
+    equal rows), and rows equal to an existing row under the comparison rules (NULL
+    equal to NULL) are dropped with an anti join. Nothing is updated or deleted, so
+    merging the same batch again adds nothing.
+    """
+    batch = clean_production_log(batch_raw)
+    types = {f.name: f.dataType for f in existing.schema.fields}
+    old = existing.select(*duplicates.row_keys(existing, COLUMNS, "_o")).distinct()
+    cond = None
+    for i, c in enumerate(COLUMNS):
+        part = key_of(types[c], batch[c]).eqNullSafe(F.col(f"_o{i}"))
+        cond = part if cond is None else cond & part
+    new_rows = batch.join(old, cond, "left_anti")
+    return existing.select(*COLUMNS).unionByName(new_rows)

@@ -166,3 +166,17 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if row is None:
         raise FileNotFoundError(f"no published table {name} under {root}")
     return spark.read.parquet(row["path"])
+
+
+def ingest_csv(spark: SparkSession, path: str | list[str], schema: StructType, target: str) -> DataFrame:
+    """Load CSV files under a declared schema into a new Parquet table, all or nothing.
+
+    The read fails on a header that does not match the schema and on any malformed
+    row; because the Parquet write commits only when every task succeeded, a failed
+    load leaves no partial table. Returns the loaded table as read back.
+    """
+    try:
+        read_raw_csv(spark, path, schema).write.mode("errorifexists").parquet(target)
+    except Exception as err:
+        raise RuntimeError(f"loading {path} failed: {err}") from err
+    return spark.read.schema(schema).parquet(target)
