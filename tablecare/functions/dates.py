@@ -22,24 +22,44 @@ DAY_FIRST_DASH = "d-M-yyyy"
 MONTH_FIRST_DASH = "M-d-yyyy"
 
 
-def shape_of(fmt: str) -> str:
-    """Regular expression for the exact text shape of a layout such as 'd/M/yyyy'."""
-
-    def piece(m: re.Match) -> str:
-        token = m.group(0)
+def _pattern(fmt: str, capture: bool) -> tuple[str, dict[str, int]]:
+    """Exact regular expression of a layout such as 'd/M/yyyy', and its group numbers."""
+    groups: dict[str, int] = {}
+    out = []
+    for token in re.findall(r"yyyy|MM|dd|M|d|[^A-Za-z]", fmt):
         if token == "yyyy":
-            return "[0-9]{4}"
-        if token in ("M", "d", "MM", "dd"):
-            return "[0-9]{1,2}"
-        return re.escape(token)
+            body = "[0-9]{4}"
+        elif token in ("M", "d", "MM", "dd"):
+            body = "[0-9]{1,2}"
+        else:
+            out.append(re.escape(token))
+            continue
+        if capture:
+            groups[token[0]] = len(groups) + 1
+            body = f"({body})"
+        out.append(body)
+    return "^" + "".join(out) + "$", groups
 
-    return "^" + re.sub(r"yyyy|MM|dd|M|d|[^A-Za-z]", piece, fmt) + "$"
+
+def shape_of(fmt: str) -> str:
+    """Regular expression for the exact text shape of a layout such as 'd/M/yyyy'."""
+    return _pattern(fmt, capture=False)[0]
 
 
 def read_date(c: str | Column, fmt: str = ISO) -> Column:
-    """Date in layout `fmt` after stripping spaces, or NULL when it does not read."""
+    """Date in layout `fmt` after stripping spaces, or NULL when it does not read.
+
+    The exact shape is checked with one regular expression; the text is then
+    rearranged to year-month-day if needed and converted with Spark's native date
+    cast, which rejects impossible days such as 2025-02-30.
+    """
     s = strip(c)
-    return F.when(s.rlike(shape_of(fmt)), F.try_to_date(s, fmt))
+    pattern, groups = _pattern(fmt, capture=True)
+    if fmt == ISO:
+        iso = s
+    else:
+        iso = F.regexp_replace(s, pattern, f"${groups['y']}-${groups['M']}-${groups['d']}")
+    return F.when(s.rlike(shape_of(fmt)), iso.try_cast("date"))
 
 
 def _checked(original: Column, parsed: Column, name: str, on_error: str) -> Column:

@@ -47,8 +47,13 @@ def col_of(c: str | Column) -> Column:
 
 
 def fold(c: str | Column) -> Column:
-    """Comparison key of a text column: lower case, accents removed, spaces kept."""
-    return F.translate(F.lower(col_of(c)), ACCENTED, UNACCENTED)
+    """Comparison key of a text column: lower case, accents removed, spaces kept.
+
+    Plain ASCII text, where a character is one byte, skips the accent translation.
+    """
+    v = col_of(c)
+    low = F.lower(v)
+    return F.when(F.octet_length(v) == F.char_length(v), low).otherwise(F.translate(low, ACCENTED, UNACCENTED))
 
 
 def fold_text(value: str | None) -> str | None:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from tablecare.functions.text import fold, key_of
 
@@ -31,6 +31,21 @@ def first_row(cols: Sequence[str]) -> Column:
     return F.min(F.struct(*[F.col(f"`{c}`") for c in cols]))
 
 
+def grouping_keys(df: DataFrame, cols: Sequence[str] | None = None) -> list[Column]:
+    """Comparison keys ordered for grouping: fixed-width columns first, text last.
+
+    The sort behind a string-valued aggregate compares a fixed-width prefix of the
+    first key; a numeric first key settles most comparisons without reading text.
+    The order of grouping keys does not change which rows form a group.
+    """
+    cols = list(cols or df.columns)
+    keys = row_keys(df, cols)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rank = {DoubleType: 0, LongType: 1, IntegerType: 2, DateType: 3}
+    order = sorted(range(len(cols)), key=lambda i: rank.get(type(types[cols[i]]), 9))
+    return [keys[i] for i in order]
+
+
 def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per group of equal rows: the first in order of all columns.
 
@@ -38,7 +53,7 @@ def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     each input partition, so a very large group of copies never reaches one task whole.
     """
     cols = list(cols or df.columns)
-    keys = row_keys(df, cols)
+    keys = grouping_keys(df, cols)
     return df.groupBy(*keys).agg(first_row(cols).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols]
     )
@@ -51,7 +66,7 @@ def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """
     cols = list(cols or df.columns)
     return (
-        df.groupBy(*row_keys(df, cols))
+        df.groupBy(*grouping_keys(df, cols))
         .agg(first_row(cols).alias("first"), F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") > 1)
         .select("first", "n_copies")
