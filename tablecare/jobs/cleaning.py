@@ -215,7 +215,8 @@ def publish_cleaned_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is written and read back; the new version becomes current only when
     every write succeeded, so a failing job leaves the published tables unchanged.
     """
-    return publish_tables(spark, _cleaned(spark, data_dir), new_run_path(spark, "published"))
+    published = publish_tables(spark, _cleaned(spark, data_dir), new_run_path(spark, "published"))
+    return published.select("register", "n_rows", "n_read_back")
 
 
 PUBLISH_CLEANED_REGISTERS_SQL = f"""

@@ -160,3 +160,19 @@ def classify_repeated_ids(df: DataFrame, id_col: str, id_expr: Column | None = N
             F.when(F.col("n_variants") == 1, F.lit("true_duplicate")).otherwise(F.lit("id_collision")).alias("kind"),
         )
     )
+
+
+def find_surplus_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per surplus copy (n - 1 per group of n equal rows), exact but cheap when rows are unique.
+
+    A 64-bit hash of the comparison keys is counted first: rows whose hash occurs
+    once cannot have a copy, so only rows sharing a hash (true copies and rare hash
+    collisions) are grouped on the full keys. The first shuffle carries eight bytes
+    per row after partial aggregation.
+    """
+    cols = list(cols or df.columns)
+    hashed = df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(shared, "_h", "left_semi").drop("_h")
+    groups = duplicate_groups(candidates, cols)
+    return groups.select(F.explode(F.sequence(F.lit(2), F.col("n_copies"))).alias("copy"))

@@ -1,13 +1,16 @@
-"""Shared pieces of the cleaning jobs: the result of a run and the publish step."""
+"""Shared pieces of the cleaning jobs: the result of a run and the audited publish step."""
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tablecare.sources.tables import publish_tables, read_published
+from tablecare.sources.tables import publish_tables
 
 log = logging.getLogger("tablecare")
 
@@ -28,25 +31,44 @@ class JobResult:
     published: DataFrame
 
 
-def publish_one(spark: SparkSession, name: str, cleaned: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
-    published = publish_tables(spark, {name: cleaned}, out_root).cache()
-    published.count()
-    return read_published(spark, out_root, name), published
+def run_cleaning_job(
+    spark: SparkSession,
+    name: str,
+    raw: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
+    row_rules: Mapping[str, Column],
+    order: Sequence[str],
+    out_root: str,
+    checks: Callable[[DataFrame], DataFrame],
+    grouped: Sequence[DataFrame] = (),
+) -> JobResult:
+    """Audit, clean, publish and verify one register with as few passes as possible.
 
-
-def report(name: str, summary: DataFrame, checks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute the (small) tallies once and log them; returns them as local DataFrames."""
-    spark = summary.sparkSession
-    s_rows = summary.collect()
-    c_rows = checks.collect()
-    for r in s_rows:
-        log.info("%s %s: %s", name, r[0], r[1])
-    for r in c_rows:
-        log.info("%s check %s: %s violations", name, r[0], r[1])
-    failed = [r[0] for r in c_rows if not r[2]]
+    Row-level rules are counted with `observe` on the raw rows while the cleaned
+    table is being written, so the audit costs no extra scan; `grouped` is an
+    list of one-row aggregates of rules that need grouping (repeated ids, duplicate
+    rows). A rule named 'removed_rows' style difference is derived by the caller's
+    `order`: 'duplicates_removed' is raw_rows minus cleaned_rows. The write commits a new published version; the post-conditions then run
+    on the table as read back.
+    """
+    tag = uuid.uuid4().hex[:8]
+    seen = Observation(f"raw_{tag}")
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("raw_rows"), *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in row_rules.items()])
+    published = publish_tables(spark, {name: clean(observed)}, out_root)
+    counts = dict(seen.get)
+    pub = published.first()
+    counts["cleaned_rows"] = pub["n_rows"]
+    for agg in grouped:
+        counts.update(agg.first().asDict())
+    counts["duplicates_removed"] = counts["raw_rows"] - counts["cleaned_rows"]
+    summary_rows = [(rule, int(counts[rule] or 0)) for rule in order]
+    summary = spark.createDataFrame(summary_rows, "rule string, n_rows bigint")
+    cleaned = spark.read.parquet(pub["path"])
+    check_rows = checks(cleaned).collect()
+    for rule, n in summary_rows:
+        log.info("%s %s: %s", name, rule, n)
+    failed = [r[0] for r in check_rows if not r[2]]
     if failed:
         log.warning("%s: post-conditions failed: %s", name, ", ".join(failed))
-    return (
-        spark.createDataFrame(s_rows, summary.schema),
-        spark.createDataFrame(c_rows, checks.schema),
-    )
+    check_df = spark.createDataFrame(check_rows, "check_name string, n_violations bigint, passed boolean")
+    return JobResult(cleaned, summary, check_df, published.select("register", "n_rows", "n_read_back"))

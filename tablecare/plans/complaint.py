@@ -13,7 +13,7 @@ from tablecare.functions.dates import ISO, read_date, to_date_checked
 from tablecare.functions.labels import complaint_category, complaint_line
 from tablecare.functions.text import fold, normalize_id, strip
 from tablecare.operators import audit, duplicates, review
-from tablecare.plans.common import JobResult, publish_one, report
+from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.production import label_changed
 from tablecare.plans.summary import count_true, group_surplus, to_rules
 from tablecare.sources.schemas import COMPLAIN_CLEAN
@@ -80,30 +80,37 @@ def audit_complain_register(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def complaint_rules() -> dict[str, Column]:
+    """Row-level rules of the complaint job, over raw columns."""
+    return {
+        "dates_with_spaces": F.col("complained_date").contains(" ") | F.col("production_date").contains(" "),
+        "chronology_violations": read_date("complained_date", ISO) < read_date("production_date", ISO),
+        "bad_length_ids": F.octet_length(normalize_id("complain_id")) != 6,
+        "category_fallback": category_fallback(),
+        "labels_changed": label_changed("line_number", complaint_line),
+    }
+
+
+def complaint_grouped(raw: DataFrame) -> DataFrame:
+    """One-row aggregate of the rule that needs grouping: repeated ids."""
+    return raw.agg(group_surplus(fold(normalize_id("complain_id"))).alias("repeated_id_surplus"))
+
+
+SUMMARY_ORDER = [
+    "raw_rows", "dates_with_spaces", "chronology_violations", "bad_length_ids", "repeated_id_surplus",
+    "category_fallback", "labels_changed", "cleaned_rows",
+]
+
+
 def complaint_summary(raw: DataFrame) -> DataFrame:
     """(rule, n_rows) tally of the complaint job, computed in one aggregation."""
-    complained = read_date("complained_date", ISO)
-    produced = read_date("production_date", ISO)
-    nid = normalize_id("complain_id")
     wide = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        count_true(F.col("complained_date").contains(" ") | F.col("production_date").contains(" ")).alias(
-            "dates_with_spaces"
-        ),
-        count_true(complained < produced).alias("chronology_violations"),
-        count_true(F.octet_length(nid) != 6).alias("bad_length_ids"),
-        group_surplus(fold(nid)).alias("repeated_id_surplus"),
-        count_true(category_fallback()).alias("category_fallback"),
-        count_true(label_changed("line_number", complaint_line)).alias("labels_changed"),
+        *[count_true(c).alias(k) for k, c in complaint_rules().items()],
+        group_surplus(fold(normalize_id("complain_id"))).alias("repeated_id_surplus"),
         F.count(F.lit(1)).alias("cleaned_rows"),
     )
-    return to_rules(
-        wide,
-        [
-            "raw_rows", "dates_with_spaces", "chronology_violations", "bad_length_ids", "repeated_id_surplus",
-            "category_fallback", "labels_changed", "cleaned_rows",
-        ],
-    )
+    return to_rules(wide, SUMMARY_ORDER)
 
 
 def complaint_checks(cleaned: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def complaint_checks(cleaned: DataFrame) -> DataFrame:
 
 def run_complaint_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResult:
     """Audit, clean and publish the complaint register, then verify the published table."""
-    summary = complaint_summary(raw)
-    cleaned, published = publish_one(spark, "complain_register", clean_complain_register(raw), out_root)
-    summary, checks = report("complain_register", summary, complaint_checks(cleaned))
-    return JobResult(cleaned, summary, checks, published)
+    return run_cleaning_job(
+        spark, "complain_register", raw, clean_complain_register, complaint_rules(), SUMMARY_ORDER, out_root,
+        complaint_checks, [complaint_grouped(raw)],
+    )

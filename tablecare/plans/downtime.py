@@ -6,14 +6,14 @@ only reported. Expected plan: scan and one projection, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.functions.dates import ISO, to_date_checked
 from tablecare.functions.labels import downtime_line
 from tablecare.functions.text import fold
 from tablecare.operators import audit, duplicates, review
-from tablecare.plans.common import JobResult, publish_one, report
+from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.production import label_changed
 from tablecare.plans.summary import count_true, group_surplus, to_rules
 from tablecare.sources.schemas import DOWNTIME_CLEAN, DOWNTIME_RAW
@@ -45,25 +45,41 @@ def audit_downtime_register(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def downtime_rules() -> dict[str, Column]:
+    """Row-level rules of the downtime job, over raw columns."""
+    d = F.col("duration_minutes")
+    return {
+        "null_any": audit.is_null_any(DOWNTIME_RAW.names),
+        "zero_duration": d == 0,
+        "negative_duration_repaired": d < 0,
+        "labels_changed": label_changed("line_number", downtime_line),
+    }
+
+
+def downtime_grouped(raw: DataFrame) -> DataFrame:
+    """One-row aggregate of the rules that need grouping: repeated ids and duplicate rows."""
+    return raw.agg(
+        group_surplus(fold("downtime_id")).alias("repeated_id_surplus"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*duplicates.row_keys(raw)))).alias("duplicate_row_surplus"),
+    )
+
+
+SUMMARY_ORDER = [
+    "raw_rows", "null_any", "zero_duration", "negative_duration_repaired", "labels_changed",
+    "repeated_id_surplus", "duplicate_row_surplus", "cleaned_rows",
+]
+
+
 def downtime_summary(raw: DataFrame) -> DataFrame:
     """(rule, n_rows) tally of the downtime job, computed in one aggregation."""
     wide = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        count_true(audit.is_null_any(DOWNTIME_RAW.names)).alias("null_any"),
-        count_true(F.col("duration_minutes") == 0).alias("zero_duration"),
-        count_true(F.col("duration_minutes") < 0).alias("negative_duration_repaired"),
-        count_true(label_changed("line_number", downtime_line)).alias("labels_changed"),
+        *[count_true(c).alias(k) for k, c in downtime_rules().items()],
         group_surplus(fold("downtime_id")).alias("repeated_id_surplus"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*duplicates.row_keys(raw)))).alias("duplicate_row_surplus"),
         F.count(F.lit(1)).alias("cleaned_rows"),
     )
-    return to_rules(
-        wide,
-        [
-            "raw_rows", "null_any", "zero_duration", "negative_duration_repaired", "labels_changed",
-            "repeated_id_surplus", "duplicate_row_surplus", "cleaned_rows",
-        ],
-    )
+    return to_rules(wide, SUMMARY_ORDER)
 
 
 def downtime_checks(cleaned: DataFrame) -> DataFrame:
@@ -72,7 +88,7 @@ def downtime_checks(cleaned: DataFrame) -> DataFrame:
 
 def run_downtime_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResult:
     """Audit, clean and publish the downtime register, then verify the published table."""
-    summary = downtime_summary(raw)
-    cleaned, published = publish_one(spark, "downtime_register", clean_downtime_register(raw), out_root)
-    summary, checks = report("downtime_register", summary, downtime_checks(cleaned))
-    return JobResult(cleaned, summary, checks, published)
+    return run_cleaning_job(
+        spark, "downtime_register", raw, clean_downtime_register, downtime_rules(), SUMMARY_ORDER, out_root,
+        downtime_checks, [downtime_grouped(raw)],
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablecare.functions.dates import ISO, read_date, to_date_checked
 from tablecare.functions.text import fold, normalize_id
 from tablecare.operators import audit, duplicates, repair, review, spelling
-from tablecare.plans.common import JobResult, publish_one, report
+from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.summary import count_true, group_surplus, to_rules
 from tablecare.sources.schemas import HOLD_CLEAN
 
@@ -96,40 +96,57 @@ def audit_hold_register(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def hold_summary(raw: DataFrame, suggestions: DataFrame | None = None) -> DataFrame:
-    """(rule, n_rows) tally of the hold job: one pass over the rows plus the name conflicts."""
-    if suggestions is None:
-        suggestions = spelling.suggest_spellings(raw, "name")
-    keys = suggestions.select(fold("name").alias("_sk")).distinct()
-    flagged = raw.join(keys, fold(raw["name"]) == F.col("_sk"), "left")
+def hold_rules() -> dict[str, Column]:
+    """Row-level rules of the hold job, over raw columns."""
     hold_date = hold_date_read("hold_date")
     close = read_date("hold_close_date", ISO)
     stored = F.col("hold_duration_days")
-    wide = flagged.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        count_true(audit.is_null_any(KEY_COLUMNS)).alias("key_nulls"),
-        count_true((F.col("product_id") == 0) | (F.col("hold_qty") == 0) | (stored == 0)).alias("zeros"),
-        count_true(F.col("hold_qty") < 0).alias("negative_qty"),
-        count_true(stored.isNull() | (stored < 0)).alias("null_or_negative_duration"),
-        count_true(F.col("hold_date").contains("/")).alias("slash_dates"),
-        count_true(hold_date.isNull()).alias("unclear_by_format"),
-        count_true(hold_date.isNotNull() & duration_disagrees(hold_date, close, stored)).alias("unclear_by_duration"),
+    return {
+        "key_nulls": audit.is_null_any(KEY_COLUMNS),
+        "zeros": (F.col("product_id") == 0) | (F.col("hold_qty") == 0) | (stored == 0),
+        "negative_qty": F.col("hold_qty") < 0,
+        "null_or_negative_duration": stored.isNull() | (stored < 0),
+        "slash_dates": F.col("hold_date").contains("/"),
+        "unclear_by_format": hold_date.isNull(),
+        "unclear_by_duration": hold_date.isNotNull() & duration_disagrees(hold_date, close, stored),
+    }
+
+
+def hold_grouped(raw: DataFrame, suggestions: DataFrame) -> list[DataFrame]:
+    """One-row aggregates of the rules that need grouping or the spelling pairs."""
+    keys = suggestions.select(fold("name").alias("_sk")).distinct()
+    flagged = raw.join(keys, fold(raw["name"]) == F.col("_sk"), "left")
+    per_row = flagged.agg(
         count_true(F.col("_sk").isNotNull()).alias("names_replaced"),
         group_surplus(fold(normalize_id("hold_id"))).alias("repeated_id_surplus"),
-        F.count(F.lit(1)).alias("cleaned_rows"),
     )
     conflicts = review.find_dependency_violations(raw, "product_id", "product_name").agg(
         F.count(F.lit(1)).alias("product_name_conflicts")
     )
-    main = to_rules(
-        wide,
-        [
-            "raw_rows", "key_nulls", "zeros", "negative_qty", "null_or_negative_duration", "slash_dates",
-            "unclear_by_format", "unclear_by_duration", "names_replaced", "repeated_id_surplus",
-        ],
+    return [per_row, conflicts]
+
+
+SUMMARY_ORDER = [
+    "raw_rows", "key_nulls", "zeros", "negative_qty", "null_or_negative_duration", "slash_dates",
+    "unclear_by_format", "unclear_by_duration", "names_replaced", "repeated_id_surplus",
+    "product_name_conflicts", "cleaned_rows",
+]
+
+
+def hold_summary(raw: DataFrame, suggestions: DataFrame | None = None) -> DataFrame:
+    """(rule, n_rows) tally of the hold job: one pass over the rows plus the name conflicts."""
+    if suggestions is None:
+        suggestions = spelling.suggest_spellings(raw, "name")
+    per_row, conflicts = hold_grouped(raw, suggestions)
+    wide = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"), *[count_true(c).alias(k) for k, c in hold_rules().items()]
     )
-    tail = to_rules(wide, ["cleaned_rows"])
-    return main.unionByName(to_rules(conflicts, ["product_name_conflicts"])).unionByName(tail)
+    parts = [to_rules(wide, SUMMARY_ORDER[:8]), to_rules(per_row, SUMMARY_ORDER[8:10]),
+             to_rules(conflicts, ["product_name_conflicts"]), to_rules(wide.select(F.col("raw_rows").alias("cleaned_rows")), ["cleaned_rows"])]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def hold_checks(cleaned: DataFrame) -> DataFrame:
@@ -152,10 +169,10 @@ def unclear_holds(cleaned: DataFrame) -> DataFrame:
 def run_hold_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResult:
     """Audit, clean and publish the hold register, then verify the published table."""
     suggestions = spelling.suggest_spellings(raw, "name")
-    summary = hold_summary(raw, suggestions)
-    cleaned, published = publish_one(spark, "hold_register", clean_hold_register(raw, "raise", suggestions), out_root)
-    summary, checks = report("hold_register", summary, hold_checks(cleaned))
-    return JobResult(cleaned, summary, checks, published)
+    return run_cleaning_job(
+        spark, "hold_register", raw, lambda df: clean_hold_register(df, "raise", suggestions), hold_rules(),
+        SUMMARY_ORDER, out_root, hold_checks, hold_grouped(raw, suggestions),
+    )
 
 
 def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:

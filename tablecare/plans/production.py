@@ -13,7 +13,8 @@ from tablecare.functions.dates import read_production_date, to_production_date_c
 from tablecare.functions.labels import production_line
 from tablecare.functions.text import key_of
 from tablecare.operators import audit, duplicates, review
-from tablecare.plans.common import JobResult, publish_one, report
+from tablecare.plans.common import JobResult, run_cleaning_job
+from tablecare.plans.summary import count_true, to_rules
 from tablecare.sources.schemas import PRODUCTION_CLEAN
 
 COLUMNS = PRODUCTION_CLEAN.names
@@ -46,6 +47,23 @@ def label_changed(raw_col: str, rule) -> Column:
     return F.coalesce(rule(raw_col) != F.col(raw_col), F.lit(False))
 
 
+def production_rules() -> dict[str, Column]:
+    """Row-level rules of the production job, over raw columns."""
+    return {
+        "null_any": audit.is_null_any(PRODUCTION_CLEAN.names),
+        "zero_id_or_volume": (F.col("product_id") == 0) | (F.col("production_volume") == 0),
+        "negative_volume": F.col("production_volume") < 0,
+        "slash_dates": F.col("date").contains("/"),
+        "labels_changed": label_changed("line_number", production_line),
+    }
+
+
+SUMMARY_ORDER = [
+    "raw_rows", "null_any", "zero_id_or_volume", "negative_volume", "slash_dates", "labels_changed",
+    "duplicates_removed", "cleaned_rows",
+]
+
+
 def production_summary(raw: DataFrame) -> DataFrame:
     """(rule, n_rows) tally of the production job, computed in one aggregation."""
     keyed = raw.withColumns(
@@ -55,33 +73,19 @@ def production_summary(raw: DataFrame) -> DataFrame:
     group_key = F.struct(*duplicates.row_keys(keyed, std_cols))
     wide = keyed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(audit.is_null_any(raw.columns)).alias("null_any"),
-        F.count_if(F.coalesce((F.col("product_id") == 0) | (F.col("production_volume") == 0), F.lit(False))).alias(
-            "zero_id_or_volume"
-        ),
-        F.count_if(F.col("production_volume") < 0).alias("negative_volume"),
-        F.count_if(F.col("date").contains("/")).alias("slash_dates"),
-        F.count_if(label_changed("line_number", production_line)).alias("labels_changed"),
+        *[count_true(c).alias(k) for k, c in production_rules().items()],
         F.count_distinct(group_key).alias("cleaned_rows"),
     ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("cleaned_rows"))
-    order = [
-        "raw_rows", "null_any", "zero_id_or_volume", "negative_volume", "slash_dates", "labels_changed",
-        "duplicates_removed", "cleaned_rows",
-    ]
-    return wide.select(
-        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_rows")) for r in order]))
-        .alias("_t")
-    ).select("_t.rule", "_t.n_rows")
+    return to_rules(wide, SUMMARY_ORDER)
 
 
 def production_checks(cleaned: DataFrame) -> DataFrame:
     """Post-conditions on a cleaned log: no slash date left and no duplicate rows."""
     as_text = cleaned.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    surplus = duplicates.duplicate_groups(cleaned, COLUMNS).select((F.col("n_copies") - 1).alias("n"))
     return review.verify_checks(
         {
             "production_no_slash_dates": audit.find_like(as_text, "date", "%/%"),
-            "production_no_duplicate_rows": surplus.select(F.explode(F.sequence(F.lit(1), "n"))),
+            "production_no_duplicate_rows": duplicates.find_surplus_rows(cleaned, COLUMNS),
         }
     )
 
@@ -89,14 +93,14 @@ def production_checks(cleaned: DataFrame) -> DataFrame:
 def run_production_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResult:
     """Audit, clean and publish the production log, then verify the published table.
 
-    The raw table is only read. The cleaned log is written as a new version under
-    `out_root` and becomes current only after it is read back; the checks run on
-    that published copy.
+    The raw table is only read. The row-level audits are counted while the cleaned
+    log is written as a new version under `out_root`; the checks run on that
+    published copy.
     """
-    summary = production_summary(raw)
-    cleaned, published = publish_one(spark, "production_log", clean_production_log(raw), out_root)
-    summary, checks = report("production_log", summary, production_checks(cleaned))
-    return JobResult(cleaned, summary, checks, published)
+    return run_cleaning_job(
+        spark, "production_log", raw, clean_production_log, production_rules(), SUMMARY_ORDER, out_root,
+        production_checks,
+    )
 
 
 def read_date_column(c: str = "date") -> Column:

@@ -142,7 +142,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     its read-back row count matches, one manifest row per table is committed under
     `<root>/_manifest/version=<v>`. Readers only see versions with a manifest, so a
     failure part way leaves the previous version current. Returns
-    (register, n_rows, n_read_back).
+    (register, n_rows, n_read_back, path) as a small local table.
     """
     version = "v" + time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
     rows = []
@@ -155,7 +155,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
         rows.append((name, n_rows, n_back, path))
     manifest = spark.createDataFrame(rows, "register string, n_rows bigint, n_read_back bigint, path string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_manifest/version={version}")
-    return manifest.select("register", "n_rows", "n_read_back")
+    return manifest
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
