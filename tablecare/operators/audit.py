@@ -1,6 +1,7 @@
 """Audits: each returns the offending rows and changes nothing.
 
-A NULL operand never matches unless the audit is about NULLs.
+A NULL operand never matches unless the audit is about NULLs. Predicates are plain
+comparisons so that Catalyst pushes them into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def find_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def find_zeros(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where any listed column equals 0 (negative zero included)."""
-    return df.filter(F.coalesce(_any(F.col(c) == 0 for c in cols), F.lit(False)))
+    return df.filter(_any(F.col(c) == 0 for c in cols))
 
 
 def find_negatives(df: DataFrame, col: str) -> DataFrame:
@@ -55,7 +56,7 @@ def find_bad_shape(df: DataFrame, col: str, pattern: str) -> DataFrame:
 
 def find_spaces(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where any listed column contains a space (U+0020)."""
-    return df.filter(F.coalesce(_any(F.col(c).contains(" ") for c in cols), F.lit(False)))
+    return df.filter(_any(F.col(c).contains(" ") for c in cols))
 
 
 def find_unparseable_dates(df: DataFrame, col: str, fmt: str = ISO, distinct: bool = False) -> DataFrame:
