@@ -94,12 +94,16 @@ def calculated_duration(start: Column, end: Column) -> Column:
     return F.datediff(end, start)
 
 
-def find_duration_mismatches(df: DataFrame, start: Column, end: Column, stored: str) -> DataFrame:
+def find_duration_mismatches(
+    df: DataFrame, start: Column, end: Column, stored: str, where: Column | None = None
+) -> DataFrame:
     """Adds calculated_duration; keeps rows where it is NULL or differs from `stored`.
 
-    A NULL stored duration with a non-null calculation is not reported.
+    A NULL stored duration with a non-null calculation is not reported. `where`
+    restricts the check, for example to rows flagged 'Valid'.
     """
-    out = df.withColumn("calculated_duration", calculated_duration(start, end))
+    out = df if where is None else df.filter(where)
+    out = out.withColumn("calculated_duration", calculated_duration(start, end))
     calc = F.col("calculated_duration")
     return out.filter(calc.isNull() | (calc != F.col(stored)))
 

@@ -89,17 +89,22 @@ def row_text(first: Column, df: DataFrame, cols: Sequence[str] | None = None, se
     return F.concat_ws(sep, *parts)
 
 
-def number_duplicates(df: DataFrame, cols: Sequence[str] | None = None, name: str = "row_num") -> DataFrame:
-    """Add `name` = 1..n within each group of equal rows, in order of all columns.
-
-    Copies that are identical in every byte are interchangeable, so they are counted
-    per input partition and numbered locally: each (exact row, input partition) pair
-    gets an offset from a window over the much smaller table of pair counts. A group
-    of millions of identical copies is therefore spread over every input partition.
-    `df` must come from a deterministic scan so partition ids agree between branches.
+def number_duplicates(
+    df: DataFrame, cols: Sequence[str] | None = None, name: str = "row_num", order: Sequence[str] | None = None
+) -> DataFrame:
+    """Add `name` = 1..n within each group of rows equal on `cols`, in order of `order`.
+
+    `cols` defaults to all columns and `order` to `cols`; rows are numbered by their
+    `order` values by code point, NULLs first. Rows equal on all of `order` are
+    interchangeable, so they are counted per input partition and numbered locally:
+    each (value, input partition) pair gets its offset from a window over the much
+    smaller table of pair counts. A group of millions of identical rows is therefore
+    spread over every input partition instead of one task. `df` must come from a
+    deterministic scan so that partition ids agree between the two branches.
     """
     cols = list(cols or df.columns)
-    exact = F.struct(*[F.col(f"`{c}`") for c in cols], F.spark_partition_id().alias("_part"))
+    order = list(order or cols)
+    exact = F.struct(*[F.col(f"`{c}`") for c in order], F.spark_partition_id().alias("_part"))
     tagged = df.withColumn("_rk", exact)
     counts = tagged.groupBy("_rk").agg(F.count(F.lit(1)).alias("_c"))
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -119,6 +124,17 @@ def find_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     return number_duplicates(df, cols).filter(F.col("row_num") > 1)
 
 
+def find_duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Surplus rows per identifier: n - 1 rows for each group of n rows sharing `cols`.
+
+    Within a group the first row in order of all columns is kept out; the others,
+    with their row_num, are returned. Nothing is removed from the table.
+    """
+    return number_duplicates(df, cols, order=list(cols) + [c for c in df.columns if c not in cols]).filter(
+        F.col("row_num") > 1
+    )
+
+
 def repeated_ids(df: DataFrame, id_expr: Column) -> DataFrame:
     """Ids on more than one row, compared ignoring case and accents; NULL is one group.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.dates import DAY_FIRST_SLASH, ISO, read_date, to_date_checked
 from tablecare.functions.labels import standardize
-from tablecare.functions.text import col_of, fold, fold_text, normalize_id, strip
+from tablecare.functions.text import col_of, fold, fold_text, strip
+from tablecare.functions.text import normalize_id as normalized
 
 
 def preview_change(df: DataFrame, col: str, expr: Column) -> DataFrame:
@@ -98,9 +99,9 @@ def standardize_categories(df: DataFrame, col: str, aliases: Mapping[str, Sequen
     return df.withColumn(col, standardize(col, dict(aliases), "upper"))
 
 
-def normalize_ids(df: DataFrame, col: str) -> DataFrame:
+def normalize_id(df: DataFrame, col: str) -> DataFrame:
     """Strip spaces and upper-case an identifier."""
-    return df.withColumn(col, normalize_id(col))
+    return df.withColumn(col, normalized(col))
 
 
 def trim_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -98,7 +98,7 @@ def verify_checks(checks: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("n_violations") == 0)
 
 
-def tally(df: DataFrame, rules: Mapping[str, Column], name: str = "rule", value: str = "n_rows") -> DataFrame:
+def cleaning_summary(df: DataFrame, rules: Mapping[str, Column], name: str = "rule", value: str = "n_rows") -> DataFrame:
     """Count rows matching each rule in one scan; returns (rule, n_rows), one row per rule.
 
     Every rule is a boolean column over the same rows; a NULL rule does not count.

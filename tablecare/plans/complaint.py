@@ -76,6 +76,9 @@ def audit_complain_register(raw: DataFrame) -> dict[str, DataFrame]:
         "before_production": before_production(raw),
         "bad_length_ids": bad_length_ids(raw),
         "repeated_ids": duplicates.repeated_ids(raw, normalize_id("complain_id")),
+        "surplus_id_rows": duplicates.find_duplicate_keys(
+            raw.withColumn("complain_id", normalize_id("complain_id")), ["complain_id"]
+        ),
         "product_name_conflicts": review.find_dependency_violations(raw, "product_id", "product_name"),
     }
 

@@ -40,6 +40,7 @@ def audit_downtime_register(raw: DataFrame) -> dict[str, DataFrame]:
         "negative_duration": audit.find_negatives(raw, "duration_minutes"),
         "unreadable_dates": audit.find_unparseable_dates(raw, "date", ISO, distinct=True),
         "repeated_ids": duplicates.repeated_ids(raw, F.col("downtime_id")),
+        "surplus_id_rows": duplicates.find_duplicate_keys(raw, ["downtime_id"]),
         "classified_ids": duplicates.classify_repeated_ids(raw, "downtime_id"),
         "duplicate_rows": duplicates.duplicate_groups(raw),
     }

@@ -47,7 +47,7 @@ def clean_hold_register(raw: DataFrame, on_error: str = "raise", suggestions: Da
     df = raw.withColumn("hold_date", hyphenated("hold_date"))
     df = repair.flag_date_validity(df, "hold_date", "hold_date_validation", ISO)
     df = repair.convert_to_date(df, ["production_date", "hold_close_date"], ISO, on_error)
-    df = repair.normalize_ids(df, "hold_id")
+    df = repair.normalize_id(df, "hold_id")
     df = repair.replace_values(df, "name", suggestions)
     df = repair.trim_text(df, ["product_name", "hold_reason"])
     df = repair.flag_duration_mismatch(
@@ -86,6 +86,7 @@ def audit_hold_register(raw: DataFrame) -> dict[str, DataFrame]:
         "unreadable_production_dates": audit.find_unparseable_dates(raw, "production_date"),
         "unreadable_close_dates": audit.find_unparseable_dates(raw, "hold_close_date"),
         "repeated_ids": duplicates.repeated_ids(raw, normalize_id("hold_id")),
+        "surplus_id_rows": duplicates.find_duplicate_keys(raw.withColumn("hold_id", normalize_id("hold_id")), ["hold_id"]),
         "classified_ids": duplicates.classify_repeated_ids(
             raw.withColumn("hold_id", normalize_id("hold_id")), "hold_id"
         ),

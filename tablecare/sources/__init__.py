@@ -7,6 +7,7 @@ from tablecare.sources.tables import (
     read_published,
     read_raw_csv,
     read_register,
+    replace_table,
     scan_table,
     stage_table,
     work_dir,
@@ -22,6 +23,7 @@ __all__ = [
     "read_published",
     "read_raw_csv",
     "read_register",
+    "replace_table",
     "scan_table",
     "stage_table",
     "work_dir",

@@ -118,6 +118,20 @@ def load_typed_table(df: DataFrame, schema: StructType, target: str | None = Non
     return df.sparkSession.read.schema(schema).parquet(target)
 
 
+def replace_table(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Give a cleaned catalog table the name of the dirty one it replaces.
+
+    Drops `old`, then renames `new` to `old`. `new` must already be written and
+    complete; the two steps are not atomic, so readers may briefly see no table.
+    For an all-or-nothing swap of several tables use `publish_tables`.
+    """
+    if not spark.catalog.tableExists(new):
+        raise ValueError(f"table {new} must be written before it replaces {old}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
+    return spark.table(old)
+
+
 def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Export a cleaned table as Parquet or CSV; returns the number of rows written.
 

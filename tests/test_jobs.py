@@ -42,3 +42,21 @@ def test_failed_job_publishes_nothing(spark):
         downtime.run_downtime_job(spark, raw, root)
     with pytest.raises(Exception):
         read_published(spark, root, "downtime_register")
+
+
+@pytest.mark.parametrize(
+    "name,audits",
+    [
+        ("production_log", production.audit_production_log),
+        ("downtime_register", downtime.audit_downtime_register),
+        ("hold_register", hold.audit_hold_register),
+        ("complain_register", complaint.audit_complain_register),
+    ],
+)
+def test_named_audits_run(spark, sf0001, name, audits):
+    raw = read_register(spark, sf0001, name)
+    found = {k: df.count() for k, df in audits(raw).items()}
+    assert all(n >= 0 for n in found.values())
+    if "repeated_ids" in found:
+        surplus = audits(raw)["repeated_ids"].agg({"n_rows": "sum"}).first()[0] or 0
+        assert found["surplus_id_rows"] == surplus - found["repeated_ids"]

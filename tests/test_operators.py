@@ -257,7 +257,7 @@ def test_empty_input(spark):
     assert rows(review.column_mean(empty, "x")) == [(None,)]
     assert rows(review.column_range(empty, "x")) == [(None, None)]
     assert rows(review.verify_checks({"c": empty})) == [("c", 0, True)]
-    assert rows(review.tally(empty, {"zero": F.col("x") == 0})) == [("zero", 0)]
+    assert rows(review.cleaning_summary(empty, {"zero": F.col("x") == 0})) == [("zero", 0)]
     raw = spark.createDataFrame([], PRODUCTION_RAW)
     assert production.clean_production_log(raw).count() == 0
     assert all(n == 0 for _, n in rows(production.production_summary(raw)))
@@ -295,3 +295,31 @@ def test_schema_of_cleaned_production(spark):
     out = production.clean_production_log(raw)
     assert isinstance(out.schema, StructType)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["date", "string", "string", "int", "string", "double"]
+
+
+def test_find_duplicate_keys(spark):
+    df = spark.createDataFrame([("D1", 5), ("d1", 3), ("D1", 9), ("D2", 1), (None, 1), (None, 2)], "id string, v int")
+    got = sorted(rows(duplicates.find_duplicate_keys(df, ["id"])), key=str)
+    assert got == sorted([("D1", 9, 2), ("d1", 3, 3), (None, 2, 2)], key=str)
+
+
+def test_duration_mismatches_where(spark):
+    d = dt.date
+    df = spark.createDataFrame(
+        [("a", d(2025, 3, 1), d(2025, 3, 4), 5, "Valid"), ("b", d(2025, 3, 1), d(2025, 3, 4), 5, "Unclear")],
+        "id string, s date, e date, stored int, flag string",
+    )
+    out = audit.find_duration_mismatches(df, F.col("s"), F.col("e"), "stored", where=F.col("flag") == "Valid")
+    assert rows(out, "id") == [("a",)]
+
+
+def test_replace_table(spark):
+    from tablecare.sources.tables import replace_table
+
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("dirty_copy")
+    spark.createDataFrame([(2,), (3,)], "x int").write.saveAsTable("clean_copy")
+    out = replace_table(spark, "dirty_copy", "clean_copy")
+    assert sorted(rows(out)) == [(2,), (3,)]
+    assert not spark.catalog.tableExists("clean_copy")
+    with pytest.raises(ValueError):
+        replace_table(spark, "dirty_copy", "missing_copy")
