@@ -24,7 +24,7 @@ from tablecare.sources.tables import new_run_path, publish_tables, read_register
 
 def clean_production_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the production job and return the published cleaned log."""
-    raw = read_register(spark, data_dir, "production_log")
+    raw = read_register(spark, data_dir, "production_log", spread=True)
     return production.run_production_job(spark, raw, new_run_path(spark, "published")).cleaned
 
 
@@ -33,7 +33,7 @@ CLEAN_PRODUCTION_LOG_SQL = q.clean_production_sql()
 
 def clean_downtime_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the downtime job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "downtime_register")
+    raw = read_register(spark, data_dir, "downtime_register", spread=True)
     return downtime.run_downtime_job(spark, raw, new_run_path(spark, "published")).cleaned
 
 
@@ -42,7 +42,7 @@ CLEAN_DOWNTIME_REGISTER_SQL = q.clean_downtime_sql()
 
 def clean_hold_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hold job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "hold_register")
+    raw = read_register(spark, data_dir, "hold_register", spread=True)
     return hold.run_hold_job(spark, raw, new_run_path(spark, "published")).cleaned
 
 
@@ -51,7 +51,7 @@ CLEAN_HOLD_REGISTER_SQL = q.clean_hold_sql()
 
 def clean_complain_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complaint job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "complain_register")
+    raw = read_register(spark, data_dir, "complain_register", spread=True)
     return complaint.run_complaint_job(spark, raw, new_run_path(spark, "published")).cleaned
 
 
@@ -60,7 +60,7 @@ CLEAN_COMPLAIN_REGISTER_SQL = q.clean_complain_sql()
 
 def production_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found, repaired and removed by the production job, one row per rule."""
-    return production.production_summary(read_register(spark, data_dir, "production_log"))
+    return production.production_summary(read_register(spark, data_dir, "production_log", spread=True))
 
 
 def _unpivot(select: str, rules: list[str]) -> str:
@@ -84,7 +84,7 @@ FROM production_log""",
 
 def downtime_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found and repaired by the downtime job, one row per rule."""
-    return downtime.downtime_summary(read_register(spark, data_dir, "downtime_register"))
+    return downtime.downtime_summary(read_register(spark, data_dir, "downtime_register", spread=True))
 
 
 def _surplus_sql(table: str, key: str) -> str:
@@ -108,7 +108,7 @@ FROM downtime_register""",
 
 def hold_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found, flagged and repaired by the hold job, one row per rule."""
-    return hold.hold_summary(read_register(spark, data_dir, "hold_register"))
+    return hold.hold_summary(read_register(spark, data_dir, "hold_register", spread=True))
 
 
 _HOLD_DATE = q.ymd(q.hyphen())
@@ -136,7 +136,7 @@ FROM hold_register""",
 
 def complain_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found and repaired by the complaint job, one row per rule."""
-    return complaint.complaint_summary(read_register(spark, data_dir, "complain_register"))
+    return complaint.complaint_summary(read_register(spark, data_dir, "complain_register", spread=True))
 
 
 COMPLAIN_CLEANING_SUMMARY_SQL = _unpivot(
@@ -157,10 +157,10 @@ FROM complain_register""",
 
 def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log")),
-        "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register")),
-        "hold_register": hold.clean_hold_register(read_register(spark, data_dir, "hold_register")),
-        "complain_register": complaint.clean_complain_register(read_register(spark, data_dir, "complain_register")),
+        "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log", spread=True)),
+        "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register", spread=True)),
+        "hold_register": hold.clean_hold_register(read_register(spark, data_dir, "hold_register", spread=True)),
+        "complain_register": complaint.clean_complain_register(read_register(spark, data_dir, "complain_register", spread=True)),
     }
 
 
@@ -200,7 +200,7 @@ UNION ALL SELECT 'complain_ids_normalized',
 
 def list_unclear_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned holds marked 'Unclear', by format or by duration, for manual follow-up."""
-    return hold.unclear_holds(hold.clean_hold_register(read_register(spark, data_dir, "hold_register")))
+    return hold.unclear_holds(hold.clean_hold_register(read_register(spark, data_dir, "hold_register", spread=True)))
 
 
 LIST_UNCLEAR_HOLDS_SQL = f"""
@@ -238,7 +238,7 @@ def quarantine_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame
     written. The two row counts must add up to the raw count. Returns the cleaned
     rows as read back.
     """
-    raw = read_register(spark, data_dir, "complain_register")
+    raw = read_register(spark, data_dir, "complain_register", spread=True)
     bad = unreadable_complaint_date("complained_date") | unreadable_complaint_date("production_date")
     root = new_run_path(spark, "quarantine")
     n_bad = write_cleaned(raw.filter(bad).withColumn("reason", F.lit("unreadable_date")), f"{root}/quarantine")
@@ -259,7 +259,7 @@ QUARANTINE_UNREADABLE_DATES_SQL = q.clean_complain_sql().replace(
 
 def stage_raw_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the raw hold register under a new name, returned as read back."""
-    raw = read_register(spark, data_dir, "hold_register")
+    raw = read_register(spark, data_dir, "hold_register", spread=True)
     return stage_table(raw, new_run_path(spark, "staging/hold_register"))
 
 
@@ -351,7 +351,7 @@ def register_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     (nulls, zeros, negatives, dates, ids, chronology and surplus duplicate copies),
     each row once.
     """
-    raw = {r: read_register(spark, data_dir, r) for r in
+    raw = {r: read_register(spark, data_dir, r, spread=True) for r in
            ("production_log", "downtime_register", "hold_register", "complain_register")}
     cleaned = _cleaned(spark, data_dir)
     checks = post_condition_checks(cleaned)

@@ -20,7 +20,7 @@ from tablecare.sources.tables import read_register
 
 
 def _standardized_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return production.standardize_production_log(read_register(spark, data_dir, "production_log"))
+    return production.standardize_production_log(read_register(spark, data_dir, "production_log", spread=True))
 
 
 def number_production_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for register, df in [
         ("production_log", _standardized_production(spark, data_dir)),
-        ("downtime_register", read_register(spark, data_dir, "downtime_register")),
+        ("downtime_register", read_register(spark, data_dir, "downtime_register", spread=True)),
     ]:
         groups = duplicates.duplicate_groups(df)
         parts.append(

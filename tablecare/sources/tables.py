@@ -48,14 +48,16 @@ def new_run_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def read_register(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_register(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan a raw register stored as Parquet at `<data_dir>/<name>.parquet`.
 
     A large register spans many files and row groups, so its scan already has more
     splits than the cluster has cores. A small one may be a single row group that
     one task would read and process alone; with `spread` such a scan is
-    redistributed round-robin over the session's default parallelism. Pass
-    spread=False to keep the rows in file order.
+    redistributed round-robin over the session's default parallelism. Jobs with
+    heavy per-row work (date reading, label rules, comparison keys, sorting) ask for
+    it; plain audits and aggregations do not, since for them the extra shuffle costs
+    more than it saves. Without `spread` rows keep their file order.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:

@@ -16,13 +16,13 @@ def test_narrow_jobs_do_not_shuffle(spark, sf0001):
         ("downtime_register", downtime.clean_downtime_register),
         ("complain_register", complaint.clean_complain_register),
     ]:
-        plan = plan_of(clean(read_register(spark, sf0001, name, spread=False)))
+        plan = plan_of(clean(read_register(spark, sf0001, name)))
         assert "Exchange" not in plan
         assert "WholeStageCodegen" in plan or "*(" in plan
 
 
 def test_production_job_has_one_shuffle(spark, sf0001):
-    plan = plan_of(production.clean_production_log(read_register(spark, sf0001, "production_log", spread=False)))
+    plan = plan_of(production.clean_production_log(read_register(spark, sf0001, "production_log")))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
@@ -41,10 +41,10 @@ def test_no_python_evaluation(spark, sf0001):
 
 
 def test_small_scans_are_spread_and_large_ones_are_not(spark, sf0001):
-    spread = read_register(spark, sf0001, "production_log")
+    spread = read_register(spark, sf0001, "production_log", spread=True)
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert "RoundRobinPartitioning" in plan_of(spread)
-    assert "RoundRobinPartitioning" not in plan_of(read_register(spark, sf0001, "production_log", spread=False))
+    assert "RoundRobinPartitioning" not in plan_of(read_register(spark, sf0001, "production_log"))
 
 
 def test_audit_filters_reach_the_scan(spark, sf0001):
