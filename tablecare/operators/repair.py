@@ -41,10 +41,12 @@ def fix_negative_sign(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.abs(F.col(col)))
 
 
-def reformat_day_first(c: str | Column, marker: str = "/", on_error: str = "raise") -> Column:
-    """ISO text for values containing `marker`, read day first; other values unchanged."""
+def reformat_day_first(
+    c: str | Column, marker: str = "/", on_error: str = "raise", fmt: str = DAY_FIRST_SLASH
+) -> Column:
+    """ISO text for values containing `marker`, read in layout `fmt`; other values unchanged."""
     v = col_of(c)
-    parsed = read_date(v, DAY_FIRST_SLASH)
+    parsed = read_date(v, fmt)
     iso = F.date_format(parsed, "yyyy-MM-dd")
     if on_error == "raise":
         bad = F.raise_error(F.concat(F.lit("unreadable day-first date: '"), v, F.lit("'")))
@@ -52,9 +54,11 @@ def reformat_day_first(c: str | Column, marker: str = "/", on_error: str = "rais
     return F.when(v.contains(marker), iso).otherwise(v)
 
 
-def reformat_dates(df: DataFrame, col: str, marker: str = "/", on_error: str = "raise") -> DataFrame:
-    """Rewrite day-first `marker` dates as yyyy-MM-dd text, leaving other values alone."""
-    return df.withColumn(col, reformat_day_first(col, marker, on_error))
+def reformat_dates(
+    df: DataFrame, col: str, marker: str = "/", on_error: str = "raise", fmt: str = DAY_FIRST_SLASH
+) -> DataFrame:
+    """Rewrite `marker` dates (day first by default) as yyyy-MM-dd text, leaving other values alone."""
+    return df.withColumn(col, reformat_day_first(col, marker, on_error, fmt))
 
 
 def unify_date_separator(df: DataFrame, col: str) -> DataFrame:

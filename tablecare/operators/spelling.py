@@ -59,17 +59,19 @@ def last_word(c: Column) -> Column:
     return F.element_at(F.split(F.trim(c), " "), -1)
 
 
-def suggest_spellings(df: DataFrame, col: str) -> DataFrame:
+def suggest_spellings(df: DataFrame, col: str, block=last_word, max_edits: int = 1) -> DataFrame:
     """For each spelling group, a strictly more frequent group one edit away.
 
-    Groups are compared by their lower-cased shown spellings, and only within the
-    same last word. The most frequent candidate wins; ties go to the smallest
-    spelling. Columns: name, n_rows, suggestion, suggestion_rows.
+    Groups are compared by their lower-cased shown spellings, and only when `block`
+    (a function of the lower-cased spelling, by default its last word) agrees; pass
+    block=None to compare all groups. The most frequent candidate wins; ties go to
+    the smallest spelling. Columns: name, n_rows, suggestion, suggestion_rows.
     """
     groups = spelling_groups(df, col).withColumn("lower", F.lower("name"))
-    pairs = near_pairs(groups.select("lower", "name", "n_rows"), "lower")
+    pairs = near_pairs(groups.select("lower", "name", "n_rows"), "lower", max_edits)
+    same_block = F.lit(True) if block is None else block(F.col("a_lower")) == block(F.col("b_lower"))
     best = (
-        pairs.filter((F.col("distance") == 1) & (last_word(F.col("a_lower")) == last_word(F.col("b_lower"))))
+        pairs.filter((F.col("distance") == 1) & same_block)
         .filter(F.col("b_n_rows") > F.col("a_n_rows"))
         .groupBy("a_name", "a_n_rows")
         .agg(F.min(F.struct((-F.col("b_n_rows")).alias("neg_rows"), F.col("b_name").alias("name"))).alias("_best"))

@@ -47,8 +47,8 @@ def run_cleaning_job(
     Row-level rules are counted with `observe` on the raw rows while the cleaned
     table is being written, so the audit costs no extra scan; `grouped` is an
     list of one-row aggregates of rules that need grouping (repeated ids, duplicate
-    rows). A rule named 'removed_rows' style difference is derived by the caller's
-    `order`: 'duplicates_removed' is raw_rows minus cleaned_rows. The write commits a new published version; the post-conditions then run
+    rows). 'duplicates_removed' is derived as raw_rows minus cleaned_rows; `order`
+    names the rules reported, in order. The write commits a new published version; the post-conditions then run
     on the table as read back.
     """
     tag = uuid.uuid4().hex[:8]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tablecare.jobs import audits, cleaning, cross, duplicates, repairs, reviews
+from tablecare.jobs import audits, cross, duplicates, repairs, reviews
 from tablecare.plans import complaint, downtime, hold, production
 from tablecare.sources.tables import read_register
 
