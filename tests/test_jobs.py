@@ -60,3 +60,37 @@ def test_named_audits_run(spark, sf0001, name, audits):
     if "repeated_ids" in found:
         surplus = audits(raw)["repeated_ids"].agg({"n_rows": "sum"}).first()[0] or 0
         assert found["surplus_id_rows"] == surplus - found["repeated_ids"]
+
+
+def test_scorecard_agrees_with_the_other_queries(spark, sf001):
+    from tablecare.jobs import audits, cleaning
+
+    card = {r["register"]: r for r in cleaning.register_scorecard(spark, sf001).collect()}
+    summaries = {
+        "production_log": cleaning.production_cleaning_summary,
+        "downtime_register": cleaning.downtime_cleaning_summary,
+        "hold_register": cleaning.hold_cleaning_summary,
+        "complain_register": cleaning.complain_cleaning_summary,
+    }
+    for name, fn in summaries.items():
+        rules = dict((r[0], r[1]) for r in fn(spark, sf001).collect())
+        row = card[name]
+        assert row["raw_rows"] == rules["raw_rows"]
+        assert row["cleaned_rows"] == rules["cleaned_rows"]
+        assert row["removed_rows"] == row["raw_rows"] - row["cleaned_rows"]
+        assert row["checks_passed"] is True
+        assert 0 <= row["reported_rows"] <= row["raw_rows"]
+    unclear = dict((r[0], r[1]) for r in cleaning.hold_cleaning_summary(spark, sf001).collect())
+    assert card["hold_register"]["unclear_rows"] == unclear["unclear_by_format"] + unclear["unclear_by_duration"]
+    single = {
+        "production_log": [audits.production_null_audit, audits.production_zero_audit, audits.production_slash_dates],
+        "downtime_register": [audits.downtime_null_audit, audits.downtime_zero_negative_audit],
+        "hold_register": [audits.hold_null_audit, audits.hold_zero_audit, audits.hold_duration_null_or_negative,
+                          audits.hold_slash_dates, audits.hold_duration_mismatches],
+        "complain_register": [audits.complain_dates_with_spaces, audits.complain_id_bad_length,
+                              audits.complaints_before_production],
+    }
+    for name, fns in single.items():
+        counts = [fn(spark, sf001).count() for fn in fns]
+        assert max(counts) <= card[name]["reported_rows"] <= card[name]["raw_rows"]
+    assert card["production_log"]["unclear_rows"] == 0
