@@ -226,7 +226,8 @@ UNION ALL SELECT 'hold_register', count(*), count(*) FROM hold_register
 UNION ALL SELECT 'complain_register', count(*), count(*) FROM complain_register"""
 
 
-def unreadable_complaint_date(c: str) -> Column:
+def unreadable_date(c: str) -> Column:
+    """A non-null text date that does not read year first."""
     return F.col(c).isNotNull() & read_date(c, ISO).isNull()
 
 
@@ -239,7 +240,7 @@ def quarantine_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame
     rows as read back.
     """
     raw = read_register(spark, data_dir, "complain_register", spread=True)
-    bad = unreadable_complaint_date("complained_date") | unreadable_complaint_date("production_date")
+    bad = unreadable_date("complained_date") | unreadable_date("production_date")
     root = new_run_path(spark, "quarantine")
     n_bad = write_cleaned(raw.filter(bad).withColumn("reason", F.lit("unreadable_date")), f"{root}/quarantine")
     n_good = write_cleaned(complaint.clean_complain_register(raw.filter(~bad)), f"{root}/complain_register")
@@ -307,7 +308,7 @@ def _reported(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
     down_flag = (
         audit.is_null_any(["date", "downtime_id", "line_number", "shift", "reason", "duration_minutes"])
         | (F.col("duration_minutes") <= 0)
-        | unreadable_complaint_date("date")
+        | unreadable_date("date")
         | F.col("_repeated")
         | F.col("_surplus")
     )
@@ -324,14 +325,14 @@ def _reported(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
         | F.col("hold_date").contains("/")
         | hold_date.isNull()
         | calc.isNull() | (calc != F.col("hold_duration_days"))
-        | unreadable_complaint_date("production_date") | unreadable_complaint_date("hold_close_date")
+        | unreadable_date("production_date") | unreadable_date("hold_close_date")
         | (hold_date < produced)
         | F.col("_repeated")
     )
     comp = _flag_repeated(raw["complain_register"], normalize_id("complain_id"))
     comp_flag = (
         F.col("complained_date").contains(" ") | F.col("production_date").contains(" ")
-        | unreadable_complaint_date("complained_date") | unreadable_complaint_date("production_date")
+        | unreadable_date("complained_date") | unreadable_date("production_date")
         | (read_date("complained_date", ISO) < read_date("production_date", ISO))
         | (F.octet_length(normalize_id("complain_id")) != 6)
         | F.col("_repeated")

@@ -15,15 +15,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType, LongType, StringType
 
 from tablecare.functions.text import fold, key_of
 
 
+def _key(kind, c: Column) -> Column:
+    if isinstance(kind, (DoubleType, FloatType)):
+        # one value for 0.0 and -0.0 and for every NaN, as grouping treats them
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return key_of(kind, c)
+
+
 def row_keys(df: DataFrame, cols: Sequence[str] | None = None, prefix: str = "_k") -> list[Column]:
     """Comparison keys of the listed columns (default: all), aliased `<prefix><i>`."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return [key_of(types[c], F.col(f"`{c}`")).alias(f"{prefix}{i}") for i, c in enumerate(cols or df.columns)]
+    return [_key(types[c], F.col(f"`{c}`")).alias(f"{prefix}{i}") for i, c in enumerate(cols or df.columns)]
+
+
+def split_by_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (certainly unique, possibly repeated) by a 64-bit hash of their keys.
+
+    Rows whose key hash occurs once cannot equal any other row. Only the hashes are
+    counted (eight bytes per row after partial aggregation); the set of repeated
+    hashes is small when copies are rare, and adaptive execution then broadcasts it,
+    so the unique rows are never shuffled. Hash collisions only move a few unique
+    rows to the second part, where they are grouped exactly.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    unique = hashed.join(shared, "_h", "left_anti").drop("_h")
+    repeated = hashed.join(shared, "_h", "left_semi").drop("_h")
+    return unique, repeated
 
 
 def first_row(cols: Sequence[str]) -> Column:
@@ -49,14 +72,17 @@ def grouping_keys(df: DataFrame, cols: Sequence[str] | None = None) -> list[Colu
 def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per group of equal rows: the first in order of all columns.
 
-    An aggregation rather than a window: partial aggregation collapses copies inside
+    Rows with a unique key hash pass through untouched. The others are reduced by an
+    aggregation rather than a window: partial aggregation collapses copies inside
     each input partition, so a very large group of copies never reaches one task whole.
     """
     cols = list(cols or df.columns)
-    keys = grouping_keys(df, cols)
-    return df.groupBy(*keys).agg(first_row(cols).alias("_row")).select(
+    unique, repeated = split_by_key_hash(df.select(*[F.col(f"`{c}`") for c in cols]), cols)
+    keys = grouping_keys(repeated, cols)
+    kept = repeated.groupBy(*keys).agg(first_row(cols).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols]
     )
+    return unique.unionByName(kept)
 
 
 def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -65,8 +91,9 @@ def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     Columns: `first` (the group's first row as a struct) and `n_copies`.
     """
     cols = list(cols or df.columns)
+    _, repeated = split_by_key_hash(df, cols)
     return (
-        df.groupBy(*grouping_keys(df, cols))
+        repeated.groupBy(*grouping_keys(repeated, cols))
         .agg(first_row(cols).alias("first"), F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") > 1)
         .select("first", "n_copies")
@@ -179,16 +206,6 @@ def classify_repeated_ids(df: DataFrame, id_col: str, id_expr: Column | None = N
 
 
 def find_surplus_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per surplus copy (n - 1 per group of n equal rows), exact but cheap when rows are unique.
-
-    A 64-bit hash of the comparison keys is counted first: rows whose hash occurs
-    once cannot have a copy, so only rows sharing a hash (true copies and rare hash
-    collisions) are grouped on the full keys. The first shuffle carries eight bytes
-    per row after partial aggregation.
-    """
-    cols = list(cols or df.columns)
-    hashed = df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi").drop("_h")
-    groups = duplicate_groups(candidates, cols)
+    """One row per surplus copy (n - 1 per group of n equal rows)."""
+    groups = duplicate_groups(df, cols)
     return groups.select(F.explode(F.sequence(F.lit(2), F.col("n_copies"))).alias("copy"))

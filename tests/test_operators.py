@@ -323,3 +323,19 @@ def test_replace_table(spark):
     assert not spark.catalog.tableExists("clean_copy")
     with pytest.raises(ValueError):
         replace_table(spark, "dirty_copy", "missing_copy")
+
+
+def test_dedupe_hash_prefilter_edge_cases(spark):
+    # Made-up rows: NULLs in swapped positions hash alike but differ; -0.0 equals 0.0.
+    df = spark.createDataFrame(
+        [("a", None, 0.0), (None, "a", 0.0), ("x", "y", -0.0), ("X", "y", 0.0), ("k", "k", 1.5)] + [("h", "h", 2.0)] * 50,
+        "p string, q string, v double",
+    )
+    unique, repeated = duplicates.split_by_key_hash(df)
+    assert unique.count() + repeated.count() == df.count()
+    kept = sorted(rows(duplicates.drop_duplicate_rows(df)), key=str)
+    assert len(kept) == 5
+    assert ("X", "y", 0.0) in kept and ("h", "h", 2.0) in kept
+    assert ("a", None, 0.0) in kept and (None, "a", 0.0) in kept
+    groups = rows(duplicates.duplicate_groups(df), "n_copies")
+    assert sorted(groups) == [(2,), (50,)]
