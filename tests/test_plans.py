@@ -21,9 +21,11 @@ def test_narrow_jobs_do_not_shuffle(spark, sf0001):
         assert "WholeStageCodegen" in plan or "*(" in plan
 
 
-def test_production_job_has_one_shuffle(spark, sf0001):
+def test_production_dedupe_groups_only_possible_copies(spark, sf0001):
     plan = plan_of(production.clean_production_log(read_register(spark, sf0001, "production_log")))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "xxhash64" in plan
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert plan.count("SortAggregate") == 2
 
 
 def test_no_python_evaluation(spark, sf0001):
