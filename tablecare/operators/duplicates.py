@@ -126,24 +126,27 @@ def number_duplicates(
     interchangeable, so they are counted per input partition and numbered locally:
     each (value, input partition) pair gets its offset from a window over the much
     smaller table of pair counts. A group of millions of identical rows is therefore
-    spread over every input partition instead of one task. `df` must come from a
-    deterministic scan so that partition ids agree between the two branches.
+    spread over every input partition instead of one task. Rows whose key hash is
+    unique are alone in their group and get 1 without further work. `df` must come
+    from a deterministic scan so that partition ids agree between the two branches.
     """
     cols = list(cols or df.columns)
     order = list(order or cols)
+    unique, repeated = split_by_key_hash(df, cols)
     exact = F.struct(*[F.col(f"`{c}`") for c in order], F.spark_partition_id().alias("_part"))
-    tagged = df.withColumn("_rk", exact)
+    tagged = repeated.withColumn("_rk", exact)
     counts = tagged.groupBy("_rk").agg(F.count(F.lit(1)).alias("_c"))
     types = {f.name: f.dataType for f in df.schema.fields}
     group_keys = [key_of(types[c], F.col("_rk").getField(c)) for c in cols]
     before = Window.partitionBy(*group_keys).orderBy("_rk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     local = Window.partitionBy("_rk").orderBy("_rk")
-    return (
+    numbered = (
         tagged.join(offsets, "_rk")
         .withColumn(name, (F.col("_off") + F.row_number().over(local)).cast("int"))
         .select(*[F.col(f"`{c}`") for c in df.columns], name)
     )
+    return unique.withColumn(name, F.lit(1)).unionByName(numbered)
 
 
 def find_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.dates import read_production_date, to_production_date_checked
 from tablecare.functions.labels import production_line
-from tablecare.functions.text import key_of
 from tablecare.operators import audit, duplicates, review
 from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.summary import count_true, to_rules
@@ -113,15 +112,24 @@ def merge_increment(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
 
     The batch is cleaned like the whole log (standardized, then one row per group of
     equal rows), and rows equal to an existing row under the comparison rules (NULL
-    equal to NULL) are dropped with an anti join. Nothing is updated or deleted, so
-    merging the same batch again adds nothing.
+    equal to NULL) are dropped. Nothing is updated or deleted, so merging the same
+    batch again adds nothing.
+
+    Only existing rows whose key hash occurs in the batch can match. They are picked
+    with a semi join against the batch's hashes (small for an increment, so adaptive
+    execution broadcasts it and the existing table is scanned but not shuffled), and
+    only they are compared with the batch on the full keys.
     """
-    batch = clean_production_log(batch_raw)
-    types = {f.name: f.dataType for f in existing.schema.fields}
-    old = existing.select(*duplicates.row_keys(existing, COLUMNS, "_o")).distinct()
-    cond = None
-    for i, c in enumerate(COLUMNS):
-        part = key_of(types[c], batch[c]).eqNullSafe(F.col(f"_o{i}"))
-        cond = part if cond is None else cond & part
-    new_rows = batch.join(old, cond, "left_anti")
-    return existing.select(*COLUMNS).unionByName(new_rows)
+    cleaned = clean_production_log(batch_raw)
+    batch_keys = duplicates.row_keys(cleaned, COLUMNS, "_b")
+    batch = cleaned.select(*COLUMNS, *batch_keys).withColumn("_h", F.xxhash64(*[F.col(f"_b{i}") for i in range(len(COLUMNS))]))
+    batch_hashes = batch.select("_h").distinct()
+    old = existing.select(*COLUMNS)
+    old_keys = duplicates.row_keys(old, COLUMNS, "_o")
+    hashed = old.select(*old_keys).withColumn("_oh", F.xxhash64(*[F.col(f"_o{i}") for i in range(len(COLUMNS))]))
+    candidates = hashed.join(batch_hashes, hashed["_oh"] == batch_hashes["_h"], "left_semi")
+    cond = batch["_h"] == candidates["_oh"]
+    for i in range(len(COLUMNS)):
+        cond = cond & batch[f"_b{i}"].eqNullSafe(candidates[f"_o{i}"])
+    new_rows = batch.join(candidates, cond, "left_anti").select(*COLUMNS)
+    return old.unionByName(new_rows)

@@ -339,3 +339,28 @@ def test_dedupe_hash_prefilter_edge_cases(spark):
     assert ("a", None, 0.0) in kept and (None, "a", 0.0) in kept
     groups = rows(duplicates.duplicate_groups(df), "n_copies")
     assert sorted(groups) == [(2,), (50,)]
+
+
+def test_merge_increment_adds_only_new_rows(spark):
+    # Made-up production rows; the batch repeats one row with another line alias and date layout.
+    existing = production.clean_production_log(
+        spark.createDataFrame(
+            [("2025-01-05", "Line 1", "DS", 7, "Soup", 1.0), ("2025-01-06", None, "NS", 8, None, None)], PRODUCTION_RAW
+        )
+    )
+    batch = spark.createDataFrame(
+        [
+            ("05/01/2025", "L1", "ds", 7, "SOUP", 1.0),
+            ("2025-01-06", None, "NS", 8, None, None),
+            ("2025-01-07", "LINE 2", "AS", 9, "Stew", 2.0),
+            ("2025-01-07", "Line 2", "AS", 9, "stew", 2.0),
+        ],
+        PRODUCTION_RAW,
+    )
+    merged = production.merge_increment(existing, batch)
+    assert merged.count() == 3
+    again = production.merge_increment(merged, batch)
+    assert again.count() == 3
+    assert ("2025-01-07", "Line 2", "AS", 9, "Stew", 2.0) in [
+        (r[0].isoformat(), r[1], r[2], r[3], r[4], r[5]) for r in again.collect()
+    ]
