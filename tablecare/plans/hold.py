@@ -15,6 +15,7 @@ from tablecare.functions.text import fold, normalize_id
 from tablecare.operators import audit, duplicates, repair, review, spelling
 from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.summary import count_true, group_surplus, to_rules
+from tablecare.sources.tables import work_dir
 from tablecare.sources.schemas import HOLD_CLEAN
 
 COLUMNS = HOLD_CLEAN.names
@@ -168,8 +169,13 @@ def unclear_holds(cleaned: DataFrame) -> DataFrame:
 
 
 def run_hold_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResult:
-    """Audit, clean and publish the hold register, then verify the published table."""
-    suggestions = spelling.suggest_spellings(raw, "name")
+    """Audit, clean and publish the hold register, then verify the published table.
+
+    The spelling suggestions feed both the name fix and the tally, so they are
+    computed once and checkpointed (one small row per suggested name).
+    """
+    work_dir(spark)
+    suggestions = spelling.suggest_spellings(raw, "name").checkpoint(eager=True)
     return run_cleaning_job(
         spark, "hold_register", raw, lambda df: clean_hold_register(df, "raise", suggestions), hold_rules(),
         SUMMARY_ORDER, out_root, hold_checks, hold_grouped(raw, suggestions),
