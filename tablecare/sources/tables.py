@@ -172,7 +172,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     failure part way leaves the previous version current. Returns
     (register, n_rows, n_read_back, path) as a small local table.
     """
-    version = "v" + time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
+    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
     rows = []
     for name, df in tables.items():
         path = f"{root}/{name}/version={version}"

@@ -94,3 +94,12 @@ def test_scorecard_agrees_with_the_other_queries(spark, sf001):
         counts = [fn(spark, sf001).count() for fn in fns]
         assert max(counts) <= card[name]["reported_rows"] <= card[name]["raw_rows"]
     assert card["production_log"]["unclear_rows"] == 0
+
+
+def test_newest_published_version_wins(spark):
+    from tablecare.sources.tables import publish_tables
+
+    root = new_run_path(spark, "test-versions")
+    for n in (1, 2, 3):
+        publish_tables(spark, {"t": spark.range(n)}, root)
+    assert read_published(spark, root, "t").count() == 3
