@@ -289,13 +289,15 @@ def _surplus_copies(df: DataFrame) -> DataFrame:
 
 
 def _reported(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
-    """Raw rows of each register with one `_reported` flag: any of its audits returns the row."""
+    """Per register: its raw rows (with helper columns) and a flag that is true when any audit returns the row."""
     prod = raw["production_log"]
     prod_std = prod.withColumns(
         {"_date": production.read_date_column("date"), "_line": production_line("line_number")}
     )
     prod_keys = ["_date", "_line", "shift", "product_id", "product_name", "production_volume"]
-    prod_num = duplicates.number_duplicates(prod_std.select(*prod_keys, *[F.col(c).alias(f"_raw_{c}") for c in prod.columns]), prod_keys)
+    prod_num = duplicates.number_duplicates(
+        prod_std.select(*prod_keys, *[F.col(c).alias(f"_raw_{c}") for c in prod.columns]), prod_keys
+    )
     prod_flag = (
         audit.is_null_any([f"_raw_{c}" for c in prod.columns])
         | (F.col("_raw_product_id") == 0)
