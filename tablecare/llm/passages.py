@@ -67,5 +67,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, seed: int = SEED_
             columns = [batch.column("doc_id"), _kept_words(data, start, end, first, ~gone), pa.array(np.diff(first)), pa.array(removed)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_words", "n_removed"])
 
-    joined = texts.join(lists, KEY, "left").select("doc_id", "text", *KEY, "spans")
+    joined = texts.join(lists, KEY, "left").select(*texts.columns, "spans")
     return joined.mapInArrow(remove, "doc_id bigint, text string, n_words bigint, n_removed bigint")

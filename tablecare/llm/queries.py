@@ -7,16 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecare.llm.contamination import find_benchmark_items
 from tablecare.llm.near_duplicates import near_duplicates
 from tablecare.llm.packing import pack_documents
 from tablecare.llm.passages import remove_repeated_passages
+from tablecare.llm.quality import held_out, train
 from tablecare.llm.sharding import balanced_shards
 from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.llm.token_files import read_token_files, write_token_files
+from tablecare.llm.vector_search import top_k
 from tablecare.sources.tables import new_run_path
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 40
+QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +72,26 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     return remove_repeated_strings(_table(spark, data_dir, "documents"), width=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256")
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = _table(spark, data_dir, "embeddings").filter(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("weights")
+    )
+    return top_k(vectors, "vec_id % 20 = 0")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the documents' quality with a model learned from those labelled good."""
+    docs = _table(spark, data_dir, "documents")
+    model = train(docs, _table(spark, data_dir, "labels"))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    )
+
+
+def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold a benchmark item, also a slightly edited one."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -20,7 +20,7 @@ All decisions rest on equal hashes of at least 64 bits over the whole content.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,10 +62,14 @@ class Units:
         return BYTE_CODES[data], offsets, np.arange(len(data)), np.arange(1, len(data) + 1), data
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Texts with the key that tells rows apart: doc_id (or a hash of the text, without one) and a check of the text."""
+def keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Texts with the key that tells rows apart: doc_id (or a hash of the text, without one) and a check of the text.
+
+    The columns named in `carry` come along as `carried_0`, `carried_1` and so on.
+    """
     own = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", own.alias("doc_key"), F.hash("text").alias("text_key"))
+    others = [F.col(name).alias(f"carried_{k}") for k, name in enumerate(carry)]
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others, own.alias("doc_key"), F.hash("text").alias("text_key"))
 
 
 def _least_in_reach(values: np.ndarray, span: int) -> np.ndarray:
@@ -223,7 +227,7 @@ def fork_contexts(texts: DataFrame, forks: DataFrame, scheme: Units, most: int)
             columns = [fork["grp"], own["doc_key"], own["text_key"], fork["low"], fork["n"], fork["groups"], pa.array(contexts, pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[f.split()[0] for f in ddl.split(", ")])
 
-    return texts.join(lists, KEY).select("doc_id", "text", *KEY, "forks").mapInArrow(cut, ddl)
+    return texts.join(lists, KEY).select(*texts.columns, "forks").mapInArrow(cut, ddl)
 
 
 def match_contexts(contexts: DataFrame, scheme: Units) -> DataFrame:
