@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tablecare.llm.arrays import row_blocks, run_starts, utf8
 from tablecare.llm.windows import FORK, KEY, OPEN, SPAN, WITNESS, Units, covered, keyed, match_seeds, repeated_windows, seeds
@@ -66,7 +66,7 @@ class SuffixIndex:
         return self._spark.read.parquet(*self._written).filter(F.col("kind").isin(SPAN, FORK))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def whole_characters(content: pa.Array) -> pa.Array:
     """Text from UTF-8 bytes, without what is left of characters that a cut has parted."""
     try:
