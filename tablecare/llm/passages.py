@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, seed: int = SEED_
     table gives an empty result. `most` bounds how many contexts of one branching seed a
     task compares at once.
     """
-    scheme = Units(width, seed, words=True)
+    scheme = Units(width, min(seed, (width + 1) // 2), words=True)
     texts = keyed(docs)
     matched = match_seeds(seeds(texts, scheme)).filter(F.col("kind").isin(SPAN, FORK))
     settled = stage_table(matched, new_run_path(docs.sparkSession, "passages"))

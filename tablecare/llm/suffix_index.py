@@ -94,7 +94,7 @@ def remove_repeated_strings(
     bounds how many contexts of one suffix a task compares at once; neither changes the
     result.
     """
-    scheme = Units(width, seed, words=False)
+    scheme = Units(width, min(seed, (width + 1) // 2), words=False)
     texts = keyed(docs, carry)
     index = SuffixIndex(docs.sparkSession, new_run_path(docs.sparkSession, "suffixes"), scheme)
     for part in range(batches):
