@@ -38,7 +38,7 @@ def _pattern(fmt: str, capture: bool) -> tuple[str, dict[str, int]]:
             groups[token[0]] = len(groups) + 1
             body = f"({body})"
         out.append(body)
-    return "^" + "".join(out) + "$", groups
+    return "^" + "".join(out) + r"\z", groups
 
 
 def shape_of(fmt: str) -> str:

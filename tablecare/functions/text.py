@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Translation strings that remove diacritics from Latin letters.
+    """Translation strings that remove diacritics from letters.
 
-    Built by rule from Unicode decomposition: every precomposed letter in the Latin-1,
-    Latin Extended-A/B and Latin Extended Additional blocks whose canonical
-    decomposition is an ASCII letter followed by combining marks maps to that letter,
-    and the combining diacritical marks themselves are deleted.
+    Built by rule from Unicode decomposition: every precomposed letter of any
+    script whose canonical decomposition is a letter followed by combining marks maps
+    to that letter, and the combining diacritical marks themselves are deleted.
     """
     src: list[str] = []
     dst: list[str] = []
-    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+    for cp in range(0x00C0, 0xD800):
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         base = parts[0]
-        if len(parts) > 1 and base.isascii() and base.isalpha() and all(
+        if len(parts) > 1 and base.isalpha() and all(
             unicodedata.combining(m) for m in parts[1:]
         ):
             src.append(ch)

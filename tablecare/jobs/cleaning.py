@@ -19,13 +19,13 @@ from tablecare.jobs import sqlparts as q
 from tablecare.operators import audit, duplicates
 from tablecare.plans import complaint, downtime, hold, production
 from tablecare.plans.summary import count_true
-from tablecare.sources.tables import new_run_path, publish_tables, read_register, stage_table, write_cleaned
+from tablecare.sources.tables import new_run_path, publish_tables, published_root, read_register, stage_table, write_cleaned
 
 
 def clean_production_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the production job and return the published cleaned log."""
-    raw = read_register(spark, data_dir, "production_log", spread=True)
-    return production.run_production_job(spark, raw, new_run_path(spark, "published")).cleaned
+    raw = read_register(spark, data_dir, "production_log")
+    return production.run_production_job(spark, raw, published_root(spark)).cleaned
 
 
 CLEAN_PRODUCTION_LOG_SQL = q.clean_production_sql()
@@ -33,8 +33,8 @@ CLEAN_PRODUCTION_LOG_SQL = q.clean_production_sql()
 
 def clean_downtime_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the downtime job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "downtime_register", spread=True)
-    return downtime.run_downtime_job(spark, raw, new_run_path(spark, "published")).cleaned
+    raw = read_register(spark, data_dir, "downtime_register")
+    return downtime.run_downtime_job(spark, raw, published_root(spark)).cleaned
 
 
 CLEAN_DOWNTIME_REGISTER_SQL = q.clean_downtime_sql()
@@ -42,8 +42,8 @@ CLEAN_DOWNTIME_REGISTER_SQL = q.clean_downtime_sql()
 
 def clean_hold_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hold job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "hold_register", spread=True)
-    return hold.run_hold_job(spark, raw, new_run_path(spark, "published")).cleaned
+    raw = read_register(spark, data_dir, "hold_register")
+    return hold.run_hold_job(spark, raw, published_root(spark)).cleaned
 
 
 CLEAN_HOLD_REGISTER_SQL = q.clean_hold_sql()
@@ -51,8 +51,8 @@ CLEAN_HOLD_REGISTER_SQL = q.clean_hold_sql()
 
 def clean_complain_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complaint job and return the published cleaned register."""
-    raw = read_register(spark, data_dir, "complain_register", spread=True)
-    return complaint.run_complaint_job(spark, raw, new_run_path(spark, "published")).cleaned
+    raw = read_register(spark, data_dir, "complain_register")
+    return complaint.run_complaint_job(spark, raw, published_root(spark)).cleaned
 
 
 CLEAN_COMPLAIN_REGISTER_SQL = q.clean_complain_sql()
@@ -60,7 +60,7 @@ CLEAN_COMPLAIN_REGISTER_SQL = q.clean_complain_sql()
 
 def production_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found, repaired and removed by the production job, one row per rule."""
-    return production.production_summary(read_register(spark, data_dir, "production_log", spread=True))
+    return production.production_summary(read_register(spark, data_dir, "production_log"))
 
 
 def _unpivot(select: str, rules: list[str]) -> str:
@@ -84,7 +84,7 @@ FROM production_log""",
 
 def downtime_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found and repaired by the downtime job, one row per rule."""
-    return downtime.downtime_summary(read_register(spark, data_dir, "downtime_register", spread=True))
+    return downtime.downtime_summary(read_register(spark, data_dir, "downtime_register"))
 
 
 def _surplus_sql(table: str, key: str) -> str:
@@ -108,7 +108,7 @@ FROM downtime_register""",
 
 def hold_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found, flagged and repaired by the hold job, one row per rule."""
-    return hold.hold_summary(read_register(spark, data_dir, "hold_register", spread=True))
+    return hold.hold_summary(read_register(spark, data_dir, "hold_register"))
 
 
 _HOLD_DATE = q.ymd(q.hyphen())
@@ -136,7 +136,7 @@ FROM hold_register""",
 
 def complain_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found and repaired by the complaint job, one row per rule."""
-    return complaint.complaint_summary(read_register(spark, data_dir, "complain_register", spread=True))
+    return complaint.complaint_summary(read_register(spark, data_dir, "complain_register"))
 
 
 COMPLAIN_CLEANING_SUMMARY_SQL = _unpivot(
@@ -157,13 +157,19 @@ FROM complain_register""",
 
 def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log", spread=True)),
-        "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register", spread=True)),
-        "hold_register": hold.clean_hold_register(read_register(spark, data_dir, "hold_register", spread=True)),
-        "complain_register": complaint.clean_complain_register(read_register(spark, data_dir, "complain_register", spread=True)),
+        "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log")),
+        "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register")),
+        "hold_register": hold.clean_hold_register(read_register(spark, data_dir, "hold_register")),
+        "complain_register": complaint.clean_complain_register(read_register(spark, data_dir, "complain_register")),
     }
 
 
+def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The cleaned registers written once, for queries that read them several times."""
+    root = new_run_path(spark, "cleaned")
+    return {name: stage_table(df, f"{root}/{name}") for name, df in _cleaned(spark, data_dir).items()}
+
+
 def post_condition_checks(cleaned: dict[str, DataFrame]) -> DataFrame:
     """All post-conditions over the four cleaned registers: (check_name, n_violations, passed)."""
     return reduce(
@@ -179,7 +185,7 @@ def post_condition_checks(cleaned: dict[str, DataFrame]) -> DataFrame:
 
 def verify_post_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks that must find nothing after cleaning, with their violation counts."""
-    return post_condition_checks(_cleaned(spark, data_dir))
+    return post_condition_checks(_staged(spark, data_dir))
 
 
 VERIFY_POST_CONDITIONS_SQL = f"""
@@ -200,7 +206,7 @@ UNION ALL SELECT 'complain_ids_normalized',
 
 def list_unclear_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned holds marked 'Unclear', by format or by duration, for manual follow-up."""
-    return hold.unclear_holds(hold.clean_hold_register(read_register(spark, data_dir, "hold_register", spread=True)))
+    return hold.unclear_holds(hold.clean_hold_register(read_register(spark, data_dir, "hold_register")))
 
 
 LIST_UNCLEAR_HOLDS_SQL = f"""
@@ -215,7 +221,7 @@ def publish_cleaned_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is written and read back; the new version becomes current only when
     every write succeeded, so a failing job leaves the published tables unchanged.
     """
-    published = publish_tables(spark, _cleaned(spark, data_dir), new_run_path(spark, "published"))
+    published = publish_tables(spark, _cleaned(spark, data_dir), published_root(spark))
     return published.select("register", "n_rows", "n_read_back")
 
 
@@ -239,7 +245,7 @@ def quarantine_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame
     written. The two row counts must add up to the raw count. Returns the cleaned
     rows as read back.
     """
-    raw = read_register(spark, data_dir, "complain_register", spread=True)
+    raw = read_register(spark, data_dir, "complain_register")
     bad = unreadable_date("complained_date") | unreadable_date("production_date")
     root = new_run_path(spark, "quarantine")
     n_bad = write_cleaned(raw.filter(bad).withColumn("reason", F.lit("unreadable_date")), f"{root}/quarantine")
@@ -268,10 +274,9 @@ STAGE_RAW_REGISTER_SQL = "SELECT * FROM hold_register"
 
 
 def _repeated_keys(df: DataFrame, expr: Column) -> DataFrame:
-    """Comparison keys of non-null ids that occur on two or more rows."""
+    """Comparison keys of ids that occur on two or more rows, NULL being one id."""
     return (
         df.select(fold(expr).alias("_rid"))
-        .filter(F.col("_rid").isNotNull())
         .groupBy("_rid")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
@@ -280,8 +285,9 @@ def _repeated_keys(df: DataFrame, expr: Column) -> DataFrame:
 
 
 def _flag_repeated(df: DataFrame, expr: Column) -> DataFrame:
-    keys = _repeated_keys(df, expr)
-    return df.join(keys, fold(expr) == F.col("_rid"), "left").withColumn("_repeated", F.col("_rid").isNotNull())
+    """Mark the rows whose id occurs more than once; NULL is one id."""
+    keys = _repeated_keys(df, expr).withColumn("_repeated", F.lit(True))
+    return df.join(keys, fold(expr).eqNullSafe(F.col("_rid")), "left").withColumn("_repeated", F.coalesce("_repeated", F.lit(False)))
 
 
 def _surplus_copies(df: DataFrame) -> DataFrame:
@@ -327,14 +333,14 @@ def _reported(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
         | F.col("hold_date").contains("/")
         | hold_date.isNull()
         | calc.isNull() | (calc != F.col("hold_duration_days"))
-        | unreadable_date("production_date") | unreadable_date("hold_close_date")
+        | produced.isNull() | unreadable_date("hold_close_date")
         | (hold_date < produced)
         | F.col("_repeated")
     )
     comp = _flag_repeated(raw["complain_register"], normalize_id("complain_id"))
     comp_flag = (
         F.col("complained_date").contains(" ") | F.col("production_date").contains(" ")
-        | unreadable_date("complained_date") | unreadable_date("production_date")
+        | read_date("complained_date", ISO).isNull() | read_date("production_date", ISO).isNull()
         | (read_date("complained_date", ISO) < read_date("production_date", ISO))
         | (F.octet_length(normalize_id("complain_id")) != 6)
         | F.col("_repeated")
@@ -354,9 +360,9 @@ def register_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     (nulls, zeros, negatives, dates, ids, chronology and surplus duplicate copies),
     each row once.
     """
-    raw = {r: read_register(spark, data_dir, r, spread=True) for r in
+    raw = {r: read_register(spark, data_dir, r) for r in
            ("production_log", "downtime_register", "hold_register", "complain_register")}
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = _staged(spark, data_dir)
     checks = post_condition_checks(cleaned)
     prefix = {"production_log": "production_", "downtime_register": "downtime_", "hold_register": "hold_",
               "complain_register": "complain_"}

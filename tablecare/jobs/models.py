@@ -12,7 +12,7 @@ from tablecare.functions.labels import complaint_category
 from tablecare.functions.text import strip
 from tablecare.operators import learning
 from tablecare.plans import complaint, hold, production
-from tablecare.sources.tables import read_register
+from tablecare.sources.tables import new_run_path, read_register, stage_table
 
 CATEGORIES = ("High", "Mid", "Low")
 
@@ -25,7 +25,7 @@ def learn_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ambiguous-layout hold gets its source's learned order and the proposed reading;
     nothing is repaired.
     """
-    raw = read_register(spark, data_dir, "hold_register", spread=True).withColumn("hold_date", hold.hyphenated("hold_date"))
+    raw = read_register(spark, data_dir, "hold_register").withColumn("hold_date", hold.hyphenated("hold_date"))
     rows = learning.date_order_evidence(raw, "hold_date", "hold_close_date", "hold_duration_days")
     _, proposals = learning.learn_date_order(rows, F.col("name"))
     return proposals.select(
@@ -55,7 +55,7 @@ def predict_complain_category(spark: SparkSession, data_dir: str) -> DataFrame:
     trained on the complaints that do map to a canonical category; rare values are
     shrunk toward their overall frequency so that noise cannot outvote the prior.
     """
-    raw = read_register(spark, data_dir, "complain_register", spread=True)
+    raw = read_register(spark, data_dir, "complain_register")
     std = raw.withColumn("category", complaint_category("complain_category"))
     table, summary = learning.train_naive_bayes(std, "category", complaint_features(), CATEGORIES)
     targets = std.filter(complaint.category_fallback("complain_category")).withColumn(
@@ -83,10 +83,12 @@ def volume_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned production rows whose volume is unusual for their product, line and shift.
 
     Each row is scored against the median and median absolute deviation of its
-    product on that line and shift, or of the product alone when that group is
-    small. Rows scoring above the robust threshold are returned with their score.
+    product on that line and shift, mixed with those of the product as a whole the
+    more the smaller that group is. Rows scoring above the robust threshold are returned with their score.
     """
-    cleaned = production.clean_production_log(read_register(spark, data_dir, "production_log", spread=True))
+    cleaned = stage_table(
+        production.clean_production_log(read_register(spark, data_dir, "production_log")), new_run_path(spark, "cleaned")
+    )
     scored = learning.robust_outliers(
         cleaned.filter(F.col("product_id").isNotNull()),
         "production_volume",

@@ -6,7 +6,7 @@ row: ids are reported and classified, never removed.
 
 Every operator here is skew-safe: a group of copies may hold a large share of all
 rows, so groups are reduced with map-side partial aggregation before any shuffle,
-and per-row numbering is spread over the input partitions instead of one task.
+and identical rows are numbered by their counts instead of one by one in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType, Long
 
 from tablecare.functions.text import fold, key_of
 
+# Identical rows are written out again in chunks of at most this many.
+EXPANDED_ROWS = 10_000
+
 
 def _key(kind, c: Column) -> Column:
     if isinstance(kind, (DoubleType, FloatType)):
@@ -122,29 +125,31 @@ def number_duplicates(
     """Add `name` = 1..n within each group of rows equal on `cols`, in order of `order`.
 
     `cols` defaults to all columns and `order` to `cols`; rows are numbered by their
-    `order` values by code point, NULLs first. Rows equal on all of `order` are
-    interchangeable, so they are counted per input partition and numbered locally:
-    each (value, input partition) pair gets its offset from a window over the much
-    smaller table of pair counts. A group of millions of identical rows is therefore
-    spread over every input partition instead of one task. Rows whose key hash is
-    unique are alone in their group and get 1 without further work. `df` must come
-    from a deterministic scan so that partition ids agree between the two branches.
+    `order` values by code point, NULLs first, then by all columns. Rows whose key hash is
+    unique are alone in their group and get 1 without further work. Of the others,
+    identical rows are counted by partial aggregation, a window over the different rows
+    of each group gives every count its offset, and each count is then written out again
+    as rows, in chunks of EXPANDED_ROWS that are spread over the cluster. So a group of
+    millions of identical rows never lands in one task.
     """
     cols = list(cols or df.columns)
     order = list(order or cols)
     unique, repeated = split_by_key_hash(df, cols)
-    exact = F.struct(*[F.col(f"`{c}`") for c in order], F.spark_partition_id().alias("_part"))
-    tagged = repeated.withColumn("_rk", exact)
-    counts = tagged.groupBy("_rk").agg(F.count(F.lit(1)).alias("_c"))
+    exact = F.struct(*[F.col(f"`{c}`") for c in [*order, *(c for c in df.columns if c not in order)]])
+    counts = repeated.select(exact.alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_c"))
     types = {f.name: f.dataType for f in df.schema.fields}
-    group_keys = [key_of(types[c], F.col("_rk").getField(c)) for c in cols]
-    before = Window.partitionBy(*group_keys).orderBy("_rk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_rk").orderBy("_rk")
+    group_keys = [_key(types[c], F.col("_row").getField(c)) for c in cols]
+    before = Window.partitionBy(*group_keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_c").over(before), F.lit(0))
+    flat = counts.select(*[F.col("_row").getField(c).alias(c) for c in df.columns], "_c", offset.alias("_off"))
+    chunks = flat.withColumn(
+        "_from", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_c"), F.lit(EXPANDED_ROWS).cast("bigint")))
+    )
+    last = F.least(F.col("_c"), F.col("_from") + EXPANDED_ROWS - 1)
     numbered = (
-        tagged.join(offsets, "_rk")
-        .withColumn(name, (F.col("_off") + F.row_number().over(local)).cast("int"))
-        .select(*[F.col(f"`{c}`") for c in df.columns], name)
+        chunks.hint("rebalance")
+        .withColumn("_n", F.explode(F.sequence("_from", last)))
+        .select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name))
     )
     return unique.withColumn(name, F.lit(1)).unionByName(numbered)
 

@@ -19,7 +19,7 @@ from tablecare.functions.text import fold, strip
 OUTLIER_THRESHOLD = 3.5
 MAD_SCALE = 1.4826
 # Groups with fewer rows than this fall back to the product's own statistics.
-MIN_GROUP_ROWS = 20
+FALLBACK_ROWS = 20
 
 
 def date_order_evidence(df: DataFrame, date: str, end: str, stored: str) -> DataFrame:
@@ -95,6 +95,13 @@ def train_naive_bayes(df: DataFrame, label: str, features: Column, labels: Seque
     return table, sizes
 
 
+def join_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` with NULL equal to NULL, keeping the left side's keys."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def predict_naive_bayes(
     docs: DataFrame, key: Sequence[str], features: Column, table: DataFrame, sizes: dict, labels: Sequence[str],
     smoothing: float = SMOOTHING,
@@ -121,7 +128,7 @@ def predict_naive_bayes(
             ],
         )
     )
-    scored = keyed.join(hits, list(key), "left")
+    scored = join_equal(keyed, hits, key, "left")
     scores = {}
     for c in labels:
         n_docs = sizes.get(c, 0)
@@ -145,7 +152,8 @@ def robust_outliers(
 ) -> DataFrame:
     """Score each row's value against its group's median and median absolute deviation.
 
-    Groups with fewer than MIN_GROUP_ROWS values use the `fallback` grouping instead.
+    The figures of the wider `fallback` group count as FALLBACK_ROWS further values, so
+    they lead in small groups and fade as a group grows. NULL is a group key like others.
     Adds expected (median), spread (scaled MAD, at least one unit so a group of
     equal values does not divide by zero), score (robust z), basis and is_outlier.
     Medians and MADs are percentile sketches merged per task, so a hot group costs
@@ -156,23 +164,25 @@ def robust_outliers(
         med = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
             F.count(value).alias(f"{prefix}_n"), F.percentile_approx(value, 0.5, 10000).alias(f"{prefix}_med")
         )
-        dev = df.join(med, list(keys)).groupBy(*keys).agg(
+        dev = join_equal(df, med, keys).groupBy(*keys).agg(
             F.percentile_approx(F.abs(F.col(value) - F.col(f"{prefix}_med")), 0.5, 10000).alias(f"{prefix}_mad")
         )
-        return med.join(dev, list(keys))
+        return join_equal(med, dev, keys)
 
     g = stats(groups, "g")
     f = stats(fallback, "f")
-    joined = df.join(g, list(groups), "left").join(f, list(fallback), "left")
-    use_group = F.coalesce(F.col("g_n"), F.lit(0)) >= MIN_GROUP_ROWS
-    expected = F.when(use_group, F.col("g_med")).otherwise(F.col("f_med"))
-    mad = F.when(use_group, F.col("g_mad")).otherwise(F.col("f_mad"))
+    joined = join_equal(join_equal(df, g, groups, "left"), f, fallback, "left")
+    n = F.coalesce(F.col("g_n"), F.lit(0))
+    share = n / (n + F.lit(float(FALLBACK_ROWS)))
+    blend = lambda own, wide: share * F.coalesce(own, F.lit(0.0)) + (F.lit(1.0) - share) * wide
+    expected = blend(F.col("g_med"), F.col("f_med"))
+    mad = blend(F.col("g_mad"), F.col("f_mad"))
     spread = F.greatest(mad * F.lit(MAD_SCALE), F.lit(1.0))
     out = joined.withColumns(
         {
             "expected": expected,
             "spread": spread,
-            "basis": F.when(use_group, F.lit("+".join(groups))).otherwise(F.lit("+".join(fallback))),
+            "basis": F.when(share >= 0.5, F.lit("+".join(groups))).otherwise(F.lit("+".join(fallback))),
         }
     ).withColumn("score", F.abs(F.col(value) - F.col("expected")) / F.col("spread"))
     return out.withColumn("is_outlier", F.coalesce(F.col("score") > threshold, F.lit(False))).drop(

@@ -25,7 +25,8 @@ def _hll_input(df: DataFrame, c: str) -> Column:
         v = F.col(c)
         return F.when(v == 0, F.lit(0.0)).otherwise(v).cast("string")
     if isinstance(kind, StringType):
-        return F.col(c)
+        # The sketch skips empty strings, so every text gets one letter in front.
+        return F.concat(F.lit("="), F.col(c))
     return F.col(c).cast("bigint")
 
 
@@ -61,12 +62,9 @@ def frequent_values(df: DataFrame, col: str, min_share: float, tracked: int = FR
     k = int(1.0 / min_share) * 2
     agg = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col(col).isNull()).alias("_nulls"),
         F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("_top"),
     )
     items = agg.select("_rows", F.explode("_top").alias("_t")).select(
         "_rows", F.col("_t.item").alias("value"), F.col("_t.count").cast("bigint").alias("est_rows")
     )
-    nulls = agg.select("_rows", F.lit(None).cast(df.schema[col].dataType).alias("value"), F.col("_nulls").alias("est_rows"))
-    both = items.unionByName(nulls)
-    return both.filter(F.col("est_rows") >= F.col("_rows") * F.lit(min_share)).filter(F.col("est_rows") > 0).drop("_rows")
+    return items.filter(F.col("est_rows") >= F.col("_rows") * F.lit(min_share)).filter(F.col("est_rows") > 0).drop("_rows")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tablecare.sources.tables import publish_tables
 
-log = logging.getLogger("tablecare")
-
-
 @dataclass
 class JobResult:
     """What a cleaning run leaves behind.
@@ -41,6 +37,7 @@ def run_cleaning_job(
     out_root: str,
     checks: Callable[[DataFrame], DataFrame],
     grouped: Sequence[DataFrame] = (),
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
     """Audit, clean, publish and verify one register with as few passes as possible.
 
@@ -48,27 +45,31 @@ def run_cleaning_job(
     table is being written, so the audit costs no extra scan; `grouped` is an
     list of one-row aggregates of rules that need grouping (repeated ids, duplicate
     rows). 'duplicates_removed' is derived as raw_rows minus cleaned_rows; `order`
-    names the rules reported, in order. The write commits a new published version; the post-conditions then run
-    on the table as read back.
+    names the rules reported, in order. The post-conditions run on the table as read
+    back, and only if all hold does the new version become current. Its summary, checks
+    and `reports` are written beside it, under `<out_root>/_reports/<name>`.
     """
     tag = uuid.uuid4().hex[:8]
     seen = Observation(f"raw_{tag}")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("raw_rows"), *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in row_rules.items()])
-    published = publish_tables(spark, {name: clean(observed)}, out_root)
+    check_rows: list = []
+
+    def verify(written: DataFrame, version: str) -> None:
+        check_rows.extend(checks(written).collect())
+        failed = [r[0] for r in check_rows if not r[2]]
+        if failed:
+            raise RuntimeError(f"{name}: post-conditions failed, the previous version stays current: {', '.join(failed)}")
+
+    published = publish_tables(spark, {name: clean(observed)}, out_root, verify)
     counts = dict(seen.get)
     pub = published.first()
     counts["cleaned_rows"] = pub["n_rows"]
     for agg in grouped:
         counts.update(agg.first().asDict())
     counts["duplicates_removed"] = counts["raw_rows"] - counts["cleaned_rows"]
-    summary_rows = [(rule, int(counts[rule] or 0)) for rule in order]
-    summary = spark.createDataFrame(summary_rows, "rule string, n_rows bigint")
-    cleaned = spark.read.parquet(pub["path"])
-    check_rows = checks(cleaned).collect()
-    for rule, n in summary_rows:
-        log.info("%s %s: %s", name, rule, n)
-    failed = [r[0] for r in check_rows if not r[2]]
-    if failed:
-        log.warning("%s: post-conditions failed: %s", name, ", ".join(failed))
+    summary = spark.createDataFrame([(rule, int(counts[rule] or 0)) for rule in order], "rule string, n_rows bigint")
     check_df = spark.createDataFrame(check_rows, "check_name string, n_violations bigint, passed boolean")
-    return JobResult(cleaned, summary, check_df, published.select("register", "n_rows", "n_read_back"))
+    version = pub["path"].rpartition("/")[2]
+    for report, df in {"summary": summary, "checks": check_df, **(reports or {})}.items():
+        df.write.mode("errorifexists").parquet(f"{out_root}/_reports/{name}/{report}/{version}")
+    return JobResult(spark.read.parquet(pub["path"]), summary, check_df, published.select("register", "n_rows", "n_read_back"))

@@ -127,4 +127,5 @@ def run_complaint_job(spark: SparkSession, raw: DataFrame, out_root: str) -> Job
     return run_cleaning_job(
         spark, "complain_register", raw, clean_complain_register, complaint_rules(), SUMMARY_ORDER, out_root,
         complaint_checks, [complaint_grouped(raw)],
+        {"product_name_conflicts": review.find_dependency_violations(raw, "product_id", "product_name")},
     )

@@ -11,15 +11,17 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tablecare.sources.schemas import RAW_SCHEMAS
 
 _LOCAL_WORK_DIR: dict[str, str] = {}
+# Stands for a quoted empty field while a CSV file is read, since Spark reads both kinds of empty fields as NULL.
+QUOTED_EMPTY = "\x01empty\x01"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -48,23 +50,14 @@ def new_run_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def read_register(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a raw register stored as Parquet at `<data_dir>/<name>.parquet`.
+def published_root(spark: SparkSession) -> str:
+    """Where the cleaning jobs publish: one folder, so that each run replaces the version before it."""
+    return f"{work_dir(spark)}/published"
 
-    A large register spans many files and row groups, so its scan already has more
-    splits than the cluster has cores. A small one may be a single row group that
-    one task would read and process alone; with `spread` such a scan is
-    redistributed round-robin over the session's default parallelism. Jobs with
-    heavy per-row work (date reading, label rules, comparison keys, sorting) ask for
-    it; plain audits and aggregations do not, since for them the extra shuffle costs
-    more than it saves. Without `spread` rows keep their file order.
-    """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+
+def read_register(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a raw register stored as Parquet at `<data_dir>/<name>.parquet`, in file order."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -81,9 +74,10 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], schema: StructType)
 
     Text keeps its case and surrounding spaces and dates stay text. The header must
     match the schema's names and count, and a malformed row fails the whole read.
-    An empty field is NULL; a quoted empty field is an empty string.
+    An empty field is NULL; a quoted empty field is an empty string. Quotes inside a
+    quoted field are doubled.
     """
-    return (
+    read = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
@@ -91,8 +85,12 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], schema: StructType)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return read.withColumns({c: F.when(F.col(f"`{c}`") == QUOTED_EMPTY, "").otherwise(F.col(f"`{c}`")) for c in texts})
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
@@ -102,6 +100,7 @@ def write_raw_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -157,19 +156,22 @@ def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     if fmt == "csv":
         writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False
-        ).csv(path)
+        ).option("escape", '"').csv(path)
     else:
         writer.format(fmt).save(path)
     return int(obs.get["n_rows"])
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, verify: Callable[[DataFrame, str], None] | None = None
+) -> DataFrame:
     """Write several tables as one new published version under `root`.
 
     Each table goes to `<root>/<name>/version=<v>`; after every write succeeded and
     its read-back row count matches, one manifest row per table is committed under
     `<root>/_manifest/version=<v>`. Readers only see versions with a manifest, so a
-    failure part way leaves the previous version current. Returns
+    failure part way leaves the previous version current. `verify` is called with each
+    table as read back and its version before that, and stops the publishing by raising. Returns
     (register, n_rows, n_read_back, path) as a small local table.
     """
     version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
@@ -180,6 +182,8 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
         n_back = spark.read.parquet(path).count()
         if n_back != n_rows:
             raise RuntimeError(f"{name}: wrote {n_rows} rows but read back {n_back}")
+        if verify:
+            verify(spark.read.parquet(path), version)
         rows.append((name, n_rows, n_back, path))
     manifest = spark.createDataFrame(rows, "register string, n_rows bigint, n_read_back bigint, path string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_manifest/version={version}")
@@ -187,10 +191,8 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current published version of a table: the newest version with a manifest."""
-    manifest = spark.read.parquet(f"{root}/_manifest")
-    latest = manifest.agg(F.max("version").alias("v")).first()["v"]
-    row = manifest.filter((F.col("version") == latest) & (F.col("register") == name)).first()
+    """The current published version of a table: its newest version with a manifest."""
+    row = spark.read.parquet(f"{root}/_manifest").filter(F.col("register") == name).orderBy(F.desc("version")).first()
     if row is None:
         raise FileNotFoundError(f"no published table {name} under {root}")
     return spark.read.parquet(row["path"])

@@ -95,7 +95,7 @@ def test_category_predictor_beats_nothing_but_the_prior(spark, data_root):
 def test_outliers_match_exact_medians(spark, sf0001):
     cleaned = production.clean_production_log(read_register(spark, sf0001, "production_log")).toPandas()
     got = models.volume_outlier_model(spark, sf0001).toPandas()
-    cleaned = cleaned[cleaned["product_id"].notna()]
+    cleaned = cleaned[cleaned["product_id"].notna()].fillna({"line_number": "none", "shift": "none"})
 
     def lower_median(values):
         v = sorted(values)
@@ -118,10 +118,14 @@ def test_outliers_match_exact_medians(spark, sf0001):
         if pd.isna(r["production_volume"]):
             continue
         gs = g.get((r["product_id"], r["line_number"], r["shift"]))
-        n, med, mad = gs if gs and gs[0] >= learning.MIN_GROUP_ROWS else f[(r["product_id"],)]
+        n, med, mad = gs
+        share = n / (n + learning.FALLBACK_ROWS)
+        _, wide_med, wide_mad = f[(r["product_id"],)]
+        med, mad = share * med + (1 - share) * wide_med, share * mad + (1 - share) * wide_mad
         spread = max(mad * learning.MAD_SCALE, 1.0)
         if abs(r["production_volume"] - med) / spread > learning.OUTLIER_THRESHOLD:
             expected.add((r["date"], r["line_number"], r["shift"], r["product_id"], r["production_volume"]))
+    got = got.fillna({"line_number": "none", "shift": "none"})
     found = set(zip(got["date"], got["line_number"], got["shift"], got["product_id"], got["production_volume"]))
     assert found == expected
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tablecare.jobs import audits, cross, duplicates, repairs, reviews
+from tablecare.jobs import audits, cleaning, cross, duplicates, repairs, reviews
 from tablecare.plans import complaint, downtime, hold, production
 from tablecare.sources.tables import read_register
 
@@ -42,11 +42,10 @@ def test_no_python_evaluation(spark, sf0001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
-def test_small_scans_are_spread_and_large_ones_are_not(spark, sf0001):
-    spread = read_register(spark, sf0001, "production_log", spread=True)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert "RoundRobinPartitioning" in plan_of(spread)
-    assert "RoundRobinPartitioning" not in plan_of(read_register(spark, sf0001, "production_log"))
+def test_scorecard_reads_each_register_a_few_times(spark, sf0001):
+    plan = plan_of(cleaning.register_scorecard(spark, sf0001))
+    for register in ("production_log", "downtime_register", "hold_register", "complain_register"):
+        assert plan.count(f"{sf0001}/{register}.parquet") <= 8, register
 
 
 def test_audit_filters_reach_the_scan(spark, sf0001):
