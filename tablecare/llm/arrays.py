@@ -7,12 +7,14 @@ batch in blocks, so one very long text costs no more than many short ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Bytes that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
@@ -25,6 +27,18 @@ _BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 _powers: dict[int, np.ndarray] = {}
 
 
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Let Spark hand texts to Python in batches of at most `size` bytes, or what the session has if that is less.
+
+    A batch is held several times at once, by the JVM as well as by Python, for each task
+    of an executor. The setting changes no result.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(re.sub(r"\D", "", spark.conf.get(key)))
+    if not 0 < now <= size:
+        spark.conf.set(key, str(size))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over a 64-bit hash."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -78,6 +92,7 @@ def row_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
 
 
 def words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, ...]:

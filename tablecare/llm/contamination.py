@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import LOWER_CODES, mix, row_blocks, utf8, words
+from tablecare.llm.arrays import LOWER_CODES, bound_batches, mix, row_blocks, utf8, words
 
 STEPS, SAMPLED, REPETITIONS = 14, 5, 12
 ITEM_BYTES = 16 << 20
@@ -116,6 +116,7 @@ def find_benchmark_items(
     benchmark is searched for in several passes.
     """
     ddl = "doc_id bigint, item_id bigint, edits int, first_word int, end_word int"
+    bound_batches(docs.sparkSession)
     items = benchmark.filter("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(total // item_bytes) + 1

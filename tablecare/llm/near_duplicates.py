@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import LOWER_CODES, mix, row_blocks, run_starts, utf8, words
+from tablecare.llm.arrays import LOWER_CODES, bound_batches, mix, row_blocks, run_starts, utf8, words
 from tablecare.llm.graph import connected_components
 from tablecare.sources.tables import new_run_path, stage_table
 
@@ -205,6 +205,7 @@ def near_duplicates(
     else have no component_id and are kept. An empty table gives an empty result.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = stage_table(
         texts.mapInArrow(

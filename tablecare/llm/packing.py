@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import row_blocks, utf8
+from tablecare.llm.arrays import bound_batches, row_blocks, utf8
 from tablecare.llm.tokens import word_encoder
 from tablecare.sources.tables import new_run_path
 
@@ -62,6 +62,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = LONGEST, end
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
 
     spark, path = docs.sparkSession, new_run_path(docs.sparkSession, "packed")
+    bound_batches(spark)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows.mapInArrow(pieces, _PIECE).write.option("compression", "zstd").parquet(path)
     cut = spark.read.parquet(path)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import run_starts, utf8, words
+from tablecare.llm.arrays import bound_batches, run_starts, utf8, words
 
 MOST_SAMPLED = 6000
 #: Kinds of bytes: each ASCII punctuation mark and white space by itself, vowels, other letters, capitals, digits, the rest.
@@ -29,7 +29,7 @@ KINDS[list(b"0123456789")] = 4
 _MARKS = b" \n\t!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 KINDS[list(_MARKS)] = np.arange(5, 5 + len(_MARKS))
 N_KINDS = 5 + len(_MARKS)
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -115,6 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED) -> Quali
     positives. At most `most` positives and as many unlabelled documents are used, those
     with the least hash of their doc_id. If either is missing, every text scores 0.5.
     """
+    bound_batches(docs.sparkSession)
     known = labels.filter(~held_out("doc_id") & F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("id"), "quality")
     prior = known.agg(F.avg("quality")).first()[0]
     least = lambda ids, good: ids.orderBy(F.xxhash64("id"), "id").limit(most).withColumn("good", F.lit(good))

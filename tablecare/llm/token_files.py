@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import row_blocks, utf8
+from tablecare.llm.arrays import bound_batches, row_blocks, utf8
 from tablecare.llm.elias_fano import EliasFano, encode
 from tablecare.llm.tokens import word_encoder
 
@@ -67,6 +67,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         if owners:
             yield segment()
 
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(segments, _SEGMENT).write.option("compression", "zstd").parquet(f"{path}/segments")

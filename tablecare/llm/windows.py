@@ -29,10 +29,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import BYTE_CODES, RangeHash, mix, row_blocks, run_starts, utf8, words
+from tablecare.llm.arrays import BYTE_CODES, RangeHash, bound_batches, mix, row_blocks, run_starts, utf8, words
 
-CHUNK = 1 << 20
-HELD = 400_000
+CHUNK = 1 << 18
+HELD = 150_000
 #: What a row of seeds is: open to be settled, a settled span, a settled fork, or the witness of settled forks.
 OPEN, SPAN, FORK, WITNESS = 0, 1, 2, 3
 KEY = ["doc_key", "text_key"]
@@ -67,6 +67,7 @@ def keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     The columns named in `carry` come along as `carried_0`, `carried_1` and so on.
     """
+    bound_batches(docs.sparkSession)
     own = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     others = [F.col(name).alias(f"carried_{k}") for k, name in enumerate(carry)]
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others, own.alias("doc_key"), F.hash("text").alias("text_key"))
@@ -235,7 +236,7 @@ def match_contexts(contexts: DataFrame, scheme: Units) -> DataFrame:
     ddl = "doc_key bigint, text_key int, low int, high int, hash bigint, n int"
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "grp", 4096):
+        for table in whole_groups(batches, "grp", 1024):
             rows = {k: table.column(k).to_numpy() for k in ("doc_key", "text_key", "low", "n", "groups")}
             units, first, *_ = scheme.read(table.column("context").combine_chunks())
             count = np.maximum(np.diff(first) - scheme.width + 1, 0)
