@@ -223,7 +223,8 @@ def near_duplicates(
     clusters = connected_components(near)
     in_cluster = clusters.select("node", F.col("component").alias("cluster"))
     in_cluster = in_cluster.union(in_cluster.select("cluster", "cluster").distinct())
-    candidates = texts.join(in_cluster, F.col("doc_id") == F.col("node")).select("cluster", "node", "text")
+    # Texts are shuffled whatever the number of candidates, so the cost grows evenly with the corpus.
+    candidates = texts.join(in_cluster.hint("merge"), F.col("doc_id") == F.col("node")).select("cluster", "node", "text")
     sets = stage_table(
         candidates.mapInArrow(_sets(shingle_words), "cluster bigint, node bigint, shingles binary"), new_run_path(spark, "sets")
     )
