@@ -119,6 +119,45 @@ REPEATED_IDS_SQL = " UNION ALL ".join(
 )
 
 
+def repeated_id_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows after the first of every repeated id, for deciding whether they are copies or other events.
+
+    Rows of an id are numbered in order of their columns, and NULL ids are one group.
+    row_text is the whole row, columns joined by '|', NULL as \\N. Nothing is removed.
+    """
+    parts = []
+    for register, (id_col, expr) in _ids().items():
+        raw = read_register(spark, data_dir, register).withColumn(id_col, expr)
+        surplus = duplicates.find_duplicate_keys(raw, [id_col])
+        parts.append(
+            surplus.select(
+                F.lit(register).alias("register"), F.col(id_col).alias("id"), "row_num",
+                duplicates.row_text(F.struct(*raw.columns), raw).alias("row_text"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+_ID_COLS = {
+    "downtime_register": ("downtime_id", q.DOWNTIME_COLS),
+    "hold_register": ("hold_id", q.HOLD_COLS),
+    "complain_register": ("complain_id", q.COMPLAIN_COLS),
+}
+
+
+def _surplus_sql(r: str) -> str:
+    id_col, cols = _ID_COLS[r]
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in [id_col, *(c for c in cols if c != id_col)])
+    return (
+        f"SELECT '{r}' AS register, {id_col} AS id, rn AS row_num, concat_ws('|', {', '.join(map(_text, cols))}) AS row_text "
+        f"FROM (SELECT *, row_number() OVER (PARTITION BY {q.fold(id_col)} ORDER BY {order})::INTEGER AS rn "
+        f"FROM (SELECT * REPLACE ({_ID_SQL[r]} AS {id_col}) FROM {r})) WHERE rn > 1"
+    )
+
+
+REPEATED_ID_SURPLUS_ROWS_SQL = " UNION ALL ".join(map(_surplus_sql, _ID_COLS))
+
+
 def _classified(spark: SparkSession, data_dir: str, register: str) -> DataFrame:
     id_col, expr = _ids()[register]
     raw = read_register(spark, data_dir, register).withColumn(id_col, expr)

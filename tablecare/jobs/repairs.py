@@ -140,6 +140,19 @@ STANDARDIZE_COMPLAIN_CATEGORIES_SQL = (
 )
 
 
+def preview_complain_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct complaint category beside the value that standardization would give."""
+    raw = read_register(spark, data_dir, "complain_register")
+    counts = raw.groupBy(F.col("complain_category").alias("original")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select("original", complaint_category("original").alias("preview"), "n_rows")
+
+
+PREVIEW_COMPLAIN_CATEGORIES_SQL = (
+    f"SELECT complain_category AS original, {q.complaint_category()} AS preview, count(*) AS n_rows "
+    "FROM complain_register GROUP BY complain_category"
+)
+
+
 def normalize_register_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold and complaint ids with spaces stripped and upper case, beside the raw id."""
     holds = read_register(spark, data_dir, "hold_register").select(

@@ -7,6 +7,9 @@ instead of guessed. Every row is kept and durations are never edited.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,37 +185,40 @@ def run_hold_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResul
     )
 
 
+def _update_keys(prefix: str) -> list[Column]:
+    """What identifies a hold in an update: its normalized id, hyphenated date, product and quantity."""
+    values = {"hold_id": normalize_id("hold_id"), "hold_date": hyphenated("hold_date")}
+    return [values.get(c, F.col(c)).alias(f"{prefix}{c}") for c in KEY_COLUMNS]
+
+
+def _same_hold(left: str, right: str) -> Column:
+    return reduce(and_, [F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}")) for c in KEY_COLUMNS])
+
+
 def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply later hold updates (close date, duration) to the cleaned hold table.
 
-    `updates` has hold_id, hold_date, hold_close_date, hold_duration_days and
-    updated_at. A hold is identified by its normalized id and its hyphenated hold
-    date, because ids alone are reused. The latest update per hold wins and its
-    non-null values replace the stored ones; the duration check then runs again, so
-    a flag can only go from 'Valid' to 'Unclear'. Rows without an update are
-    unchanged and the row count is kept.
+    `updates` has hold_id, hold_date, product_id, hold_qty, hold_close_date,
+    hold_duration_days and updated_at. Ids alone are reused or missing, so a hold is
+    identified by all of the first four, NULL equal to NULL; only holds that agree in
+    all of them are updated alike. The latest update per hold wins and its non-null
+    values replace the stored ones; the duration check then runs again, so a flag can
+    only go from 'Valid' to 'Unclear'. Rows without an update are unchanged and the row
+    count is kept.
     """
-    latest = (
-        updates.select(
-            normalize_id("hold_id").alias("_uid"),
-            hyphenated("hold_date").alias("_udate"),
-            F.struct(
-                F.col("updated_at"),
-                read_date(F.col("hold_close_date").cast("string"), ISO).alias("close"),
-                F.col("hold_duration_days").cast("int").alias("days"),
-            ).alias("_u"),
-        )
-        .groupBy("_uid", "_udate")
-        .agg(F.max("_u").alias("_u"))
+    change = F.struct(
+        F.col("updated_at"),
+        read_date(F.col("hold_close_date").cast("string"), ISO).alias("close"),
+        F.col("hold_duration_days").cast("int").alias("days"),
     )
-    cond = (F.col("hold_id") == F.col("_uid")) & F.col("hold_date").eqNullSafe(F.col("_udate"))
-    joined = cleaned.join(latest, cond, "left")
-    updated = joined.withColumns(
+    keys = [f"_u_{c}" for c in KEY_COLUMNS]
+    latest = updates.select(*_update_keys("_u_"), change.alias("_u")).groupBy(*keys).agg(F.max("_u").alias("_u"))
+    updated = cleaned.join(latest, _same_hold("", "_u_"), "left").withColumns(
         {
             "hold_close_date": F.coalesce(F.col("_u.close"), F.col("hold_close_date")),
             "hold_duration_days": F.coalesce(F.col("_u.days"), F.col("hold_duration_days")),
         }
-    ).drop("_uid", "_udate", "_u")
+    ).drop(*keys, "_u")
     return repair.flag_duration_mismatch(
         updated, "hold_date_validation", read_date("hold_date", ISO), F.col("hold_close_date"), "hold_duration_days"
     ).select(*COLUMNS)
@@ -220,6 +226,6 @@ def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unmatched_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates naming a hold that the cleaned table does not contain."""
-    keys = cleaned.select(F.col("hold_id").alias("_cid"), F.col("hold_date").alias("_cdate")).distinct()
-    cond = (normalize_id(updates["hold_id"]) == F.col("_cid")) & hyphenated("hold_date").eqNullSafe(F.col("_cdate"))
-    return updates.join(keys, cond, "left_anti")
+    known = cleaned.select(*_update_keys("_c_")).distinct()
+    named = updates.select("*", *_update_keys("_u_"))
+    return named.join(known, _same_hold("_c_", "_u_"), "left_anti").select(*updates.columns)

@@ -107,13 +107,13 @@ def read_date_column(c: str = "date") -> Column:
     return read_production_date(c)
 
 
-def merge_increment(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """The cleaned table plus every cleaned batch row that is not already in it.
+def increment_rows(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """The cleaned batch rows that the cleaned table does not hold yet, to be appended to it.
 
     The batch is cleaned like the whole log (standardized, then one row per group of
     equal rows), and rows equal to an existing row under the comparison rules (NULL
-    equal to NULL) are dropped. Nothing is updated or deleted, so merging the same
-    batch again adds nothing.
+    equal to NULL) are dropped. Nothing is updated or deleted, so once a
+    batch is appended, it has no new rows any more.
 
     Only existing rows whose key hash occurs in the batch can match. They are picked
     with a semi join against the batch's hashes (small for an increment, so adaptive
@@ -131,5 +131,4 @@ def merge_increment(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     cond = batch["_h"] == candidates["_oh"]
     for i in range(len(COLUMNS)):
         cond = cond & batch[f"_b{i}"].eqNullSafe(candidates[f"_o{i}"])
-    new_rows = batch.join(candidates, cond, "left_anti").select(*COLUMNS)
-    return old.unionByName(new_rows)
+    return batch.join(candidates, cond, "left_anti").select(*COLUMNS)

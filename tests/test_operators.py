@@ -12,7 +12,7 @@ from tablecare.functions.dates import ISO, read_date
 from tablecare.functions.labels import complaint_category, complaint_line, downtime_line, production_line
 from tablecare.functions.text import fold, fold_text
 from tablecare.operators import audit, duplicates, repair, review, spelling
-from tablecare.plans import production
+from tablecare.plans import hold, production
 from tablecare.sources.schemas import PRODUCTION_RAW
 
 
@@ -341,7 +341,7 @@ def test_dedupe_hash_prefilter_edge_cases(spark):
     assert sorted(groups) == [(2,), (50,)]
 
 
-def test_merge_increment_adds_only_new_rows(spark):
+def test_increment_holds_only_new_rows(spark):
     # Made-up production rows; the batch repeats one row with another line alias and date layout.
     existing = production.clean_production_log(
         spark.createDataFrame(
@@ -357,10 +357,36 @@ def test_merge_increment_adds_only_new_rows(spark):
         ],
         PRODUCTION_RAW,
     )
-    merged = production.merge_increment(existing, batch)
-    assert merged.count() == 3
-    again = production.merge_increment(merged, batch)
-    assert again.count() == 3
-    assert ("2025-01-07", "Line 2", "AS", 9, "Stew", 2.0) in [
-        (r[0].isoformat(), r[1], r[2], r[3], r[4], r[5]) for r in again.collect()
-    ]
+    new = production.increment_rows(existing, batch)
+    assert [(r[0].isoformat(), *r[1:]) for r in new.collect()] == [("2025-01-07", "Line 2", "AS", 9, "Stew", 2.0)]
+    assert production.increment_rows(existing.unionByName(new), batch).isEmpty()
+
+
+def test_hold_updates_reach_one_of_several_holds_with_an_id(spark):
+    # Made-up holds: two share id and date but not the product, and two have no id.
+    raw = spark.createDataFrame(
+        [(i, "Ann", "2025-01-01", None, p, "Soup", 1, 5, "seal", None, None) for i, p in (("H1", 7), ("H1", 8), (None, 7), (None, 9))],
+        "hold_id string, name string, hold_date string, production_date string, product_id int, product_name string, "
+        "hold_category int, hold_qty int, hold_reason string, hold_close_date string, hold_duration_days int",
+    )
+    cleaned = hold.clean_hold_register(raw)
+    updates = spark.createDataFrame(
+        [(" h1", "2025/01/01", 8, 5, "2025-01-03", 2, "a"), ("H1", "2025-01-01", 8, 5, "2025-01-04", 3, "b"),
+         (None, "2025-01-01", 9, 5, "2025-01-02", 1, "a"), ("H2", "2025-01-01", 8, 5, "2025-01-02", 1, "a")],
+        "hold_id string, hold_date string, product_id int, hold_qty int, hold_close_date string, hold_duration_days int, updated_at string",
+    )
+    got = rows(hold.apply_updates(cleaned, updates), "hold_id", "product_id", "hold_duration_days")
+    assert sorted(got, key=str) == sorted([("H1", 7, None), ("H1", 8, 3), (None, 7, None), (None, 9, 1)], key=str)
+    assert rows(hold.unmatched_updates(cleaned, updates), "hold_id") == [("H2",)]
+
+
+def test_surplus_rows_of_repeated_ids(spark, tmp_path):
+    # Made-up registers; one id differs only in case, and no id is one group.
+    from tablecare.jobs.duplicates import repeated_id_surplus_rows
+    from tablecare.sources.schemas import COMPLAIN_RAW, DOWNTIME_RAW, HOLD_RAW
+
+    stops = [("2025-01-02", "D1", "L1", "DS", "jam", 5), ("2025-01-01", "d1", "L1", "DS", "jam", 5), ("2025-01-01", "D2", "L1", "DS", None, 1)]
+    spark.createDataFrame(stops, DOWNTIME_RAW).write.parquet(f"{tmp_path}/downtime_register.parquet")
+    spark.createDataFrame([], HOLD_RAW).write.parquet(f"{tmp_path}/hold_register.parquet")
+    spark.createDataFrame([], COMPLAIN_RAW).write.parquet(f"{tmp_path}/complain_register.parquet")
+    assert rows(repeated_id_surplus_rows(spark, str(tmp_path))) == [("downtime_register", "d1", 2, "2025-01-01|d1|L1|DS|jam|5")]
