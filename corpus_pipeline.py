@@ -16,7 +16,7 @@ from tablecare.llm.near_duplicates import near_duplicates
 from tablecare.llm.packing import pack_documents
 from tablecare.llm.quality import train
 from tablecare.llm.queries import QUALITY_THRESHOLD, VOCABULARY
-from tablecare.llm.suffix_index import remove_repeated_strings, whole_characters
+from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.sources.tables import new_run_path, stage_table
 
 
@@ -34,8 +34,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove every string of 400 bytes that occurs more than once; documents left blank go."""
-    left = remove_repeated_strings(docs, carry=("lang", "source"))
-    cut = left.withColumn("text", whole_characters("content")).filter("n_removed = 0 or trim(text) != ''")
+    left = remove_repeated_strings(docs, carry=("lang", "source"), as_text=True)
+    cut = left.withColumnRenamed("content", "text").filter("n_removed = 0 or trim(text) != ''")
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select("doc_id", "text", "lang", "source", "n_chars")
 
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tablecare.llm.arrays import row_blocks, run_starts, utf8
 from tablecare.llm.windows import FORK, KEY, OPEN, SPAN, WITNESS, Units, covered, keyed, match_seeds, repeated_windows, seeds
@@ -66,17 +66,17 @@ class SuffixIndex:
         return self._spark.read.parquet(*self._written).filter(F.col("kind").isin(SPAN, FORK))
 
 
-@F.arrow_udf(StringType())
 def whole_characters(content: pa.Array) -> pa.Array:
     """Text from UTF-8 bytes, without what is left of characters that a cut has parted."""
     try:
         return content.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in content.to_pylist()], pa.string())
+        return pa.array([x.decode("utf-8", "ignore") for x in content.to_pylist()], pa.string())
 
 
 def remove_repeated_strings(
-    docs: DataFrame, width: int = 400, carry: Sequence[str] = (), batches: int = BATCHES, seed: int = SEED_BYTES, most: int = MOST_CONTEXTS
+    docs: DataFrame, width: int = 400, carry: Sequence[str] = (), as_text: bool = False, batches: int = BATCHES,
+    seed: int = SEED_BYTES, most: int = MOST_CONTEXTS,
 ) -> DataFrame:
     """Remove every byte covered by a string of `width` bytes that also starts anywhere else.
 
@@ -85,7 +85,8 @@ def remove_repeated_strings(
     all but one; strings are judged on the input, not on what is left. Returns for every
     row doc_id, content (the bytes that are left), n_bytes, n_removed and n_spans (the
     longest runs of removed bytes), then the input's columns named in `carry`. A cut may
-    part a character whose bytes differ between copies; `whole_characters` gives clean text.
+    part a character whose bytes differ between copies; with `as_text`, content is a
+    string without what is left of such characters.
 
     A NULL text counts as empty, and texts of fewer than `width` bytes lose nothing. A
     repeated row is a copy like any other, so all of a repeated text of at least `width`
@@ -109,14 +110,15 @@ def remove_repeated_strings(
             runs = run_starts(gone, np.repeat(np.arange(len(batch)), np.diff(first)))
             spans = np.bincount(np.searchsorted(first, runs[gone[runs]], side="right") - 1, minlength=len(batch))
             kept = data[~gone].tobytes()
+            content = pa.array([kept[a:z] for a, z in zip(left[:-1], left[1:])], pa.binary())
             columns = [
-                batch.column("doc_id"), pa.array([kept[a:z] for a, z in zip(left[:-1], left[1:])], pa.binary()),
+                batch.column("doc_id"), whole_characters(content) if as_text else content,
                 pa.array(np.diff(first)), pa.array(np.diff(first) - np.diff(left)), pa.array(spans), *map(batch.column, others),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *others])
 
     joined = texts.join(lists, KEY, "left").select(*texts.columns, "spans")
-    schema = StructType.fromDDL("doc_id bigint, content binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    schema = StructType.fromDDL(f"doc_id bigint, content {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint")
     names, others = schema.fieldNames(), [f"carried_{k}" for k in range(len(carry))]
     result = joined.mapInArrow(remove, StructType([*schema, *(texts.schema[name] for name in others)]))
     return result.toDF(*names, *carry)
