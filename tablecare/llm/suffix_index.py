@@ -75,8 +75,8 @@ def whole_characters(content: pa.Array) -> pa.Array:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, width: int = 400, carry: Sequence[str] = (), as_text: bool = False, batches: int = BATCHES,
-    seed: int = SEED_BYTES, most: int = MOST_CONTEXTS,
+    docs: DataFrame, width: int = 400, carry: Sequence[str] = (), batches: int = BATCHES, seed: int = SEED_BYTES,
+    most: int = MOST_CONTEXTS, as_text: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by a string of `width` bytes that also starts anywhere else.
 
