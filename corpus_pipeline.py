@@ -20,6 +20,12 @@ from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.sources.tables import new_run_path, stage_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """A working copy of the documents with a number for each row, as doc_id may be repeated or missing."""
+    spark = docs.sparkSession
+    return stage_table(docs.withColumn("row_key", F.monotonically_increasing_id()), new_run_path(spark, "row-keys"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -27,9 +33,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    copies = near_duplicates(docs).filter("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that shares at least 80 % of its five-word shingles: the one of the least doc_id.
+
+    Rows that share a doc_id or have none are documents of their own. A second copy left in
+    here would make the removal of repeated strings take the text out of both.
+    """
+    rows = with_row_key(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least.alias("least")).select("least.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

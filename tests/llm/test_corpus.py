@@ -266,3 +266,17 @@ def test_pipeline_handles_odd_rows(spark, odd_dir):
         docs = stage(spark, docs.unionByName(docs.limit(1)), odd_dir).cache()
         assert docs.count() > 0, name
         assert docs.columns == columns or name == "packing"
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
+    r = random.Random(8)
+    text = lambda: " ".join(f"w{r.randrange(9000)}" for _ in range(120))
+    repeated, unnamed, half_named, single = (text() for _ in range(4))
+    texts = [(5, repeated), (5, repeated), (None, unnamed), (None, unnamed), (None, half_named), (7, half_named), (8, half_named), (9, single)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in texts], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    spark.createDataFrame([(1, text())], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near duplicates", "repeated strings", "benchmark items"):
+        docs = stages[name](spark, docs, str(tmp_path))
+    got = sorted(((x["doc_id"], x["text"]) for x in docs.collect()), key=str)
+    assert got == sorted([(5, repeated), (None, unnamed), (7, half_named), (9, single)], key=str)
