@@ -10,6 +10,9 @@ Each repetition draws new bits and samples, and starts at another part of the it
 word of a document is taken as the place where that part may start; since the sample is
 read in order, nearly all places drop out after one or two of its words. What is left is
 aligned with the whole item, and the exact edit distance decides.
+
+A short item leaves walks no room to start elsewhere. It is cut into one part more than the
+edits it may have, so that one part at least is unchanged, and all parts are looked up.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from tablecare.llm.arrays import LOWER_CODES, bound_batches, mix, row_blocks, utf8, words
 
 STEPS, SAMPLED, REPETITIONS = 14, 5, 12
+SHORT = 2 * STEPS
 ITEM_BYTES = 16 << 20
 _TABLE = 1 << 18
+_PAIRS = 1 << 15
 
 
 def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -45,25 +50,50 @@ def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """Samples of walks over benchmark items, for finding near copies in documents."""
+    """Parts of short benchmark items and samples of walks over long ones, for finding near copies in documents."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], repetitions: int, seed: int = 11):
+    def __init__(self, ids: list[int], texts: list[str | None], repetitions: int, percent: int = 80, seed: int = 11):
         hashes, _, _, first = words(*utf8(pa.array(texts, pa.string())), LOWER_CODES)
         parts = [(i, hashes[a:z]) for i, a, z in zip(ids, first[:-1], first[1:]) if z > a]
         self.ids, self.items = [i for i, _ in parts], [w for _, w in parts]
+        self._size = np.array([len(w) for w in self.items], np.int64)
+        self.slack = self._size * (100 - percent) // 100
+        self._flat, self._first = hashes, np.cumsum(self._size) - self._size
+        self._parts = self._cut(np.flatnonzero(self._size < SHORT))
         draw = np.random.default_rng(seed)
         self._walks = []
-        size = np.array([len(w) for w in self.items], np.int64)
-        for steps in np.unique(np.minimum(size, STEPS)).tolist():
-            members = np.flatnonzero(np.minimum(size, STEPS) == steps)
-            for turn in range(repetitions if steps > 1 else 1):
-                later = np.sort(draw.permutation(np.arange(1, steps))[: SAMPLED - 1])
-                salt = draw.integers(0, 1 << 63, steps, dtype=np.uint64)
-                offset = (size[members] - steps) * turn // max(1, repetitions - 1)
-                flat = np.concatenate([self.items[m] for m in members])
-                begin = np.cumsum(size[members]) - size[members] + offset
-                _, keys = self._walk(flat, begin, salt, later, None)
-                self._walks.append((salt, later, members, offset, keys, [self._seen(k) for k in keys]))
+        members = np.flatnonzero(self._size >= SHORT)
+        for turn in range(repetitions if len(members) else 0):
+            later = np.sort(draw.permutation(np.arange(1, STEPS))[: SAMPLED - 1])
+            salt = draw.integers(0, 1 << 63, STEPS, dtype=np.uint64)
+            offset = (self._size[members] - STEPS) * turn // max(1, repetitions - 1)
+            _, keys = self._walk(self._flat, self._first[members] + offset, salt, later, None)
+            self._walks.append((salt, later, members, offset, keys, [self._seen(k) for k in keys]))
+
+    def _cut(self, short: np.ndarray) -> list[tuple]:
+        """The parts of short items by their length: length, items, offsets in them, hashes in order, and a table of these."""
+        pieces = np.minimum(self.slack[short] + 1, self._size[short])
+        item, turn = np.repeat(short, pieces), np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        size, pieces = self._size[item], np.repeat(pieces, pieces)
+        offset = size * turn // pieces
+        length = size * (turn + 1) // pieces - offset
+        found = []
+        for n, runs in self._runs(self._flat, set(length.tolist())):
+            rows = np.flatnonzero(length == n)
+            keys = runs[self._first[item[rows]] + offset[rows]]
+            order = np.argsort(keys, kind="stable")
+            found.append((n, item[rows][order], offset[rows][order], keys[order], self._seen(keys)))
+        return found
+
+    @staticmethod
+    def _runs(units: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of the lengths, in order, the hashes of all runs of so many words."""
+        keys = mix(units)
+        for n in range(1, min(max(lengths, default=0), len(units)) + 1):
+            if n > 1:
+                keys = mix(keys[:-1] * np.uint64(31) + units[n - 1 :])
+            if n in lengths:
+                yield n, keys
 
     @staticmethod
     def _seen(keys: np.ndarray) -> np.ndarray:
@@ -86,9 +116,38 @@ class ItemIndex:
                 keys.append(key)
         return begin, keys if seen is None else [key]
 
+    def _near(self, units: np.ndarray, place: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether as many words of the item lie about their places as the most edits leave there."""
+        near = np.zeros(len(place), bool)
+        for size in np.unique(self._size[item]).tolist():
+            rows = np.flatnonzero(self._size[item] == size)
+            slack, step = int(self.slack[item[rows[0]]]), np.arange(size)
+            at, own = place[rows, None] + step, self._flat[self._first[item[rows], None] + step]
+            same = np.zeros(at.shape, bool)
+            for shift in range(-slack, slack + 1):
+                same |= units[np.clip(at + shift, 0, len(units) - 1)] == own
+            near[rows] = same.sum(axis=1) >= size - slack
+        return near
+
+    def _by_parts(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """Places and numbers of short items, a bounded number of pairs at a time."""
+        tables = {n: rest for n, *rest in self._parts}
+        for n, runs in self._runs(units, set(tables)):
+            item, offset, keys, seen = tables[n]
+            begin = np.flatnonzero(seen[(runs & np.uint64(_TABLE - 1)).astype(np.int64)])
+            low, high = (np.searchsorted(keys, runs[begin], side=side) for side in ("left", "right"))
+            ends = np.cumsum(high - low)
+            for start in range(0, int(ends[-1]) if len(ends) else 0, _PAIRS):
+                pair = np.arange(start, min(start + _PAIRS, int(ends[-1])))
+                owner = np.searchsorted(ends, pair, side="right")
+                which = high[owner] - ends[owner] + pair
+                place = begin[owner] - offset[which]
+                near = self._near(units, place, item[which])
+                yield np.stack([place[near], item[which][near]], axis=1)
+
     def candidates(self, units: np.ndarray) -> np.ndarray:
         """Pairs of a place in `units` where an item may start, which may lie before 0, and the item's number."""
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 2), np.int64), *self._by_parts(units)]
         for salt, later, members, offset, keys, seen in self._walks:
             begin, (key,) = self._walk(units, np.arange(len(units)), salt, later, seen)
             order = np.argsort(keys[-1], kind="stable")
@@ -107,8 +166,9 @@ def find_benchmark_items(
     Words are runs of anything but ASCII white space, with A-Z in lower case; an edit adds,
     drops or replaces one. `benchmark` has item_id and text. Returns a row for each document
     and item found: doc_id, item_id, edits, first_word and end_word of the closest match.
-    An unchanged item is always found, and one with a tenth of its words edited with a
-    probability of over 99 %; nothing above the edit limit is ever reported.
+    An unchanged item is always found, and so is every edited one of fewer than 28 words. A
+    longer one with a tenth of its words edited is found with a probability of over 99 %.
+    Nothing above the edit limit is ever reported.
 
     NULL texts and texts without words hold nothing and are no items. Rows that share a
     doc_id are searched one by one and may give a row each, as do rows without doc_id. The
@@ -128,7 +188,7 @@ def find_benchmark_items(
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
                 for place, item in index.candidates(hashes).tolist() if len(hashes) else []:
                     size = len(index.items[item])
-                    slack = size * (100 - percent) // 100
+                    slack = int(index.slack[item])
                     text = int(np.searchsorted(first, min(max(place + size // 2, 0), len(hashes) - 1), side="right")) - 1
                     low, high = max(first[text], place - 2 * slack), min(first[text + 1], place + size + 2 * slack)
                     if np.isin(index.items[item], hashes[low:high]).sum() < size - slack:  # then more words than that were edited
@@ -149,7 +209,7 @@ def find_benchmark_items(
     found = None
     for turn in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).orderBy("item_id", "text").collect()
-        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], repetitions)
+        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], repetitions, percent)
         part = texts.mapInArrow(finder(index), ddl)
         found = part if found is None else found.union(part)
     return found

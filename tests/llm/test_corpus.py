@@ -204,6 +204,29 @@ def test_alignment_and_benchmark_search(spark):
     assert {tuple(x) for x in find_benchmark_items(df, items, item_bytes=100).collect()} == want
 
 
+def test_benchmark_search_by_length_and_place_of_the_edit(spark):
+    r = random.Random(4)
+    line = lambda n: [f"v{r.randrange(3000)}" for _ in range(n)]
+    items, texts, want = [], [], {}
+    for n in range(5, 41):
+        item = line(n)
+        items.append((n, " ".join(item)))
+        most = n // 5
+        edits = [[]] + [[p] for p in range(n)] + [sorted(r.sample(range(1, n), most - 1) + [0]) for _ in range(10) if 1 < most and n < 28]
+        for places in edits:
+            for change in ([], ["other"], ["other", None]):
+                text = list(item)
+                for p in reversed(places):
+                    text[p : p + 1] = [x or item[p] for x in change]
+                want[len(texts), n] = len(places)
+                texts.append((len(texts), " ".join(line(9) + text + line(9))))
+    df = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = find_benchmark_items(df, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    got = {(x["doc_id"], x["item_id"]): x["edits"] for x in found}
+    assert set(got) == set(want)
+    assert all(got[k] <= want[k] for k in want)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
