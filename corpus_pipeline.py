@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.llm.contamination import find_benchmark_items
+from tablecare.llm.contamination import without_benchmark_items
 from tablecare.llm.near_duplicates import near_duplicates
 from tablecare.llm.packing import pack_documents
 from tablecare.llm.quality import train
@@ -54,8 +54,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return without_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

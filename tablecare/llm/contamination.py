@@ -158,6 +158,33 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+def _matches(index: ItemIndex, batch: pa.RecordBatch) -> list[tuple]:
+    """The closest match of each item in each text: text, item, edits, first word and the word after it."""
+    hashes, _, _, first = words(*utf8(batch.column("text")), LOWER_CODES)
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for place, item in index.candidates(hashes).tolist() if len(hashes) else []:
+        size, slack = len(index.items[item]), int(index.slack[item])
+        text = int(np.searchsorted(first, min(max(place + size // 2, 0), len(hashes) - 1), side="right")) - 1
+        low, high = max(first[text], place - 2 * slack), min(first[text + 1], place + size + 2 * slack)
+        if np.isin(index.items[item], hashes[low:high]).sum() < size - slack:  # then more words than that were edited
+            continue
+        edits, start, end = best_alignment(index.items[item], hashes[low:high])
+        match = (edits, int(low + start - first[text]), int(low + end - first[text]))
+        if edits <= slack and match < best.get((text, item), (size + 1,)):
+            best[text, item] = match
+    return [(*pair, *match) for pair, match in sorted(best.items())]
+
+
+def _indexes(benchmark: DataFrame, percent: int, repetitions: int, item_bytes: int) -> Iterator[ItemIndex]:
+    """The items in parts of at most about `item_bytes` of text; one part at least."""
+    items = benchmark.filter("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = int(total // item_bytes) + 1
+    for turn in range(passes):
+        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).orderBy("item_id", "text").collect()
+        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], repetitions, percent)
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, percent: int = 80, repetitions: int = REPETITIONS, item_bytes: int = ITEM_BYTES
 ) -> DataFrame:
@@ -177,28 +204,12 @@ def find_benchmark_items(
     """
     ddl = "doc_id bigint, item_id bigint, edits int, first_word int, end_word int"
     bound_batches(docs.sparkSession)
-    items = benchmark.filter("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = int(total // item_bytes) + 1
 
     def finder(index: ItemIndex):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in row_blocks(batches, "text"):
-                hashes, _, _, first = words(*utf8(batch.column("text")), LOWER_CODES)
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for place, item in index.candidates(hashes).tolist() if len(hashes) else []:
-                    size = len(index.items[item])
-                    slack = int(index.slack[item])
-                    text = int(np.searchsorted(first, min(max(place + size // 2, 0), len(hashes) - 1), side="right")) - 1
-                    low, high = max(first[text], place - 2 * slack), min(first[text + 1], place + size + 2 * slack)
-                    if np.isin(index.items[item], hashes[low:high]).sum() < size - slack:  # then more words than that were edited
-                        continue
-                    edits, start, end = best_alignment(index.items[item], hashes[low:high])
-                    match = (edits, int(low + start - first[text]), int(low + end - first[text]))
-                    if edits <= slack and match < best.get((text, item), (size + 1,)):
-                        best[text, item] = match
                 ids = batch.column("doc_id").to_pylist()
-                rows = [(ids[text], index.ids[item], *match) for (text, item), match in sorted(best.items())]
+                rows = [(ids[text], index.ids[item], *match) for text, item, *match in _matches(index, batch)]
                 if rows:
                     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=[f.split()[0] for f in ddl.split(", ")])
@@ -207,9 +218,31 @@ def find_benchmark_items(
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = None
-    for turn in range(passes):
-        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).orderBy("item_id", "text").collect()
-        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], repetitions, percent)
+    for index in _indexes(benchmark, percent, repetitions, item_bytes):
         part = texts.mapInArrow(finder(index), ddl)
         found = part if found is None else found.union(part)
     return found
+
+
+def without_benchmark_items(
+    docs: DataFrame, benchmark: DataFrame, percent: int = 80, repetitions: int = REPETITIONS, item_bytes: int = ITEM_BYTES
+) -> DataFrame:
+    """Drop the rows whose text holds a benchmark item, as `find_benchmark_items` finds them.
+
+    Each row is judged by its own text, whether its doc_id is repeated or missing, and
+    nothing is joined or shuffled.
+    """
+    bound_batches(docs.sparkSession)
+
+    def cleaner(index: ItemIndex):
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in row_blocks(batches, "text"):
+                keep = np.ones(len(batch), bool)
+                keep[np.array([text for text, *_ in _matches(index, batch)], np.int64)] = False
+                yield batch.filter(pa.array(keep))
+
+        return clean
+
+    for index in _indexes(benchmark, percent, repetitions, item_bytes):
+        docs = docs.mapInArrow(cleaner(index), docs.schema)
+    return docs

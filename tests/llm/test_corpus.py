@@ -303,3 +303,11 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
         docs = stages[name](spark, docs, str(tmp_path))
     got = sorted(((x["doc_id"], x["text"]) for x in docs.collect()), key=str)
     assert got == sorted([(5, repeated), (None, unnamed), (7, half_named), (9, single)], key=str)
+
+
+def test_pipeline_drops_benchmark_items_without_doc_id(spark, tmp_path):
+    item = " ".join(f"v{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"before {item} after"), (None, "clean"), (2, item), (2, "also clean"), (3, None)], "doc_id bigint, text string")
+    got = corpus_pipeline.drop_benchmark_items(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, "clean"), (2, "also clean"), (3, None)], key=str)
