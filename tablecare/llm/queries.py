@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecare.llm.centroids import cluster_vectors
+from tablecare.llm.chat import format_chats, read_chats
 from tablecare.llm.contamination import find_benchmark_items
 from tablecare.llm.near_duplicates import near_duplicates
 from tablecare.llm.packing import pack_documents
@@ -15,12 +17,14 @@ from tablecare.llm.quality import held_out, train
 from tablecare.llm.sharding import balanced_shards
 from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.llm.token_files import read_token_files, write_token_files
+from tablecare.llm.variants import group_variants
 from tablecare.llm.vector_search import top_k
 from tablecare.sources.tables import new_run_path
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
+FINITE = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,8 +80,7 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64."""
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    vectors = _table(spark, data_dir, "embeddings").filter(finite).select(
+    vectors = _table(spark, data_dir, "embeddings").filter(FINITE).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("weights")
     )
     return top_k(vectors, "vec_id % 20 = 0")
@@ -95,3 +98,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that hold a benchmark item, also a slightly edited one."""
     return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the embeddings of 64 components, in steps of 1/256, into 40 clusters."""
+    vectors = _table(spark, data_dir, "embeddings").filter(FINITE).filter("size(embedding) = 64").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("weights")
+    )
+    return cluster_vectors(vectors)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the spelling variants of the documents' words under their most frequent form."""
+    return group_variants(_table(spark, data_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Write conversations as training text, read them back, and describe what each one holds."""
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("trained", "")
+    return read_chats(format_chats(conversations)).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("bigint").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        F.col("n_chars").cast("bigint").alias("formatted_chars"),
+    )
