@@ -120,10 +120,11 @@ def cluster_vectors(vectors: DataFrame, centroids: int = 40, rounds: int = 5, se
     rows = stage_table(valid.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.expr(fits).alias("weights")), new_run_path(spark, "clusters"))
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = rows.orderBy(order.asc_nulls_last(), "vec_id", "weights").limit(centroids).select("weights").collect()
-    centres = np.array([row.weights for row in first], np.int64).reshape(len(first), -1)
-    if first:
-        for _ in range(rounds):
-            centres = _moved(rows, centres)
+    if not first:
+        return spark.createDataFrame([], "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    centres = np.array([row.weights for row in first], np.int64)
+    for _ in range(rounds):
+        centres = _moved(rows, centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = NearestCentroid(centres)
