@@ -121,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED) -> Quali
     least = lambda ids, good: ids.orderBy(F.xxhash64("id"), "id").limit(most).withColumn("good", F.lit(good))
     rest = docs.filter(~held_out("doc_id") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"))
     chosen = least(known.filter("quality = 1").select("id"), True).union(least(rest, False))
-    sampled = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+    sampled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
     shape = features(pa.array([""])).shape[1]
 
     @F.arrow_udf("binary")

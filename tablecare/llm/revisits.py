@@ -83,6 +83,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses captured at one time that with the greatest record_id counts, and a revisit
     captured at the same time follows them. An empty table gives an empty result.
     """
+    records = records.select("record_id", "url", "captured_at", "kind", "status", "headers", "body")
     known = records.select("record_id", canonical_url("url").alias("url"), "captured_at", "kind", "status").filter(
         "url is not null and captured_at is not null"
     )
