@@ -20,10 +20,17 @@ from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.sources.tables import new_run_path, stage_table
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
     """A working copy of the documents with a number for each row, as doc_id may be repeated or missing."""
     spark = docs.sparkSession
-    return stage_table(docs.withColumn("row_key", F.monotonically_increasing_id()), new_run_path(spark, "row-keys"))
+    return stage_table(docs.withColumn(key, F.monotonically_increasing_id()), new_run_path(spark, "row-keys"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,18 +45,26 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Rows that share a doc_id or have none are documents of their own. A second copy left in
     here would make the removal of repeated strings take the text out of both.
     """
-    rows = with_row_key(docs)
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least.alias("least")).select("least.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = free_name(docs, "row_key")
+    rows = with_row_key(docs, key)
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(least.alias("least")).select(f"least.{key}")
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs more than once; documents left blank go."""
-    left = remove_repeated_strings(docs, carry=("lang", "source"), as_text=True)
-    cut = left.withColumnRenamed("content", "text").filter("n_removed = 0 or trim(text) != ''")
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select("doc_id", "text", "lang", "source", "n_chars")
+    """Remove every string of 400 bytes that occurs more than once; documents left blank go.
+
+    n_chars is counted again, and all other columns stay as they are.
+    """
+    others = {f"kept_{k}": name for k, name in enumerate(docs.columns) if name not in ("doc_id", "text", "n_chars")}
+    left = remove_repeated_strings(
+        docs.select("doc_id", "text", *[F.col(f"`{name}`").alias(k) for k, name in others.items()]), carry=tuple(others), as_text=True
+    )
+    cut = left.filter("n_removed = 0 or content rlike '[^ \\\\s]'")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("content"), "n_chars": F.length("content").cast("bigint")}
+    return cut.select(*[(own | {name: F.col(k) for k, name in others.items()})[name].alias(name) for name in docs.columns])
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
