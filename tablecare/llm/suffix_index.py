@@ -29,7 +29,7 @@ from tablecare.sources.tables import new_run_path, stage_table
 
 SEED_BYTES = 96
 BATCHES = 2
-MOST_CONTEXTS = 1 << 13
+MOST_CONTEXTS = 1 << 12
 
 
 class SuffixIndex:

@@ -33,6 +33,7 @@ from tablecare.llm.arrays import BYTE_CODES, RangeHash, bound_batches, mix, row_
 
 CHUNK = 1 << 18
 HELD = 150_000
+CONTEXTS_AT_ONCE = 1 << 9
 #: What a row of seeds is: open to be settled, a settled span, a settled fork, or the witness of settled forks.
 OPEN, SPAN, FORK, WITNESS = 0, 1, 2, 3
 KEY = ["doc_key", "text_key"]
@@ -187,6 +188,28 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Ite
         yield pa.Table.from_batches(held)
 
 
+def group_slices(table: pa.Table, key: str, size: int) -> Iterator[pa.Table]:
+    """Cut a sorted table into pieces of about `size` rows that never part rows with equal keys."""
+    starts = np.append(run_starts(table.column(key).to_numpy()), len(table))
+    at = 0
+    while at < len(table):
+        end = int(starts[min(np.searchsorted(starts, at + size), len(starts) - 1)])
+        yield table.slice(at, end - at)
+        at = end
+
+
+def _window_hashes(contexts: pa.ChunkedArray, scheme: Units) -> tuple[np.ndarray, np.ndarray]:
+    """How many windows each context has, and the hashes of all; some contexts at a time, since units take much room."""
+    counts, hashes = [], []
+    for start in range(0, len(contexts), CONTEXTS_AT_ONCE):
+        units, first, *_ = scheme.read(contexts.slice(start, CONTEXTS_AT_ONCE).combine_chunks())
+        count = np.maximum(np.diff(first) - scheme.width + 1, 0)
+        at = np.repeat(first[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        counts.append(count)
+        hashes.append(RangeHash(units)(at, at + scheme.width))
+    return np.concatenate(counts), np.concatenate(hashes)
+
+
 def match_seeds(found: DataFrame) -> DataFrame:
     """Bring equal seeds together and settle them.
 
@@ -231,19 +254,20 @@ def fork_contexts(texts: DataFrame, forks: DataFrame, scheme: Units, most: int)
     return texts.join(lists, KEY).select(*texts.columns, "forks").mapInArrow(cut, ddl)
 
 
-def match_contexts(contexts: DataFrame, scheme: Units) -> DataFrame:
-    """First and last start of each run of repeated windows among contexts."""
+def match_contexts(contexts: DataFrame, scheme: Units, at_once: int = CONTEXTS_AT_ONCE) -> DataFrame:
+    """First and last start of each run of repeated windows among contexts.
+
+    A task compares about `at_once` contexts together, or a whole group if that is larger.
+    """
     ddl = "doc_key bigint, text_key int, low int, high int, hash bigint, n int"
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "grp", 1024):
+        tables = (part for table in whole_groups(batches, "grp", at_once) for part in group_slices(table, "grp", at_once))
+        for table in tables:
             rows = {k: table.column(k).to_numpy() for k in ("doc_key", "text_key", "low", "n", "groups")}
-            units, first, *_ = scheme.read(table.column("context").combine_chunks())
-            count = np.maximum(np.diff(first) - scheme.width + 1, 0)
+            count, hashes = _window_hashes(table.column("context"), scheme)
             owner = np.repeat(np.arange(len(count)), count)
             at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            start = first[owner] + at
-            hashes = RangeHash(units)(start, start + scheme.width)
             order = np.argsort(hashes, kind="stable")
             lead = run_starts(hashes[order])
             size = np.diff(np.append(lead, len(order)))
