@@ -155,7 +155,8 @@ FROM complain_register""",
 )
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def cleaned_registers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What the four cleaning jobs make of the raw registers of a folder."""
     return {
         "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log")),
         "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register")),
@@ -167,7 +168,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The cleaned registers written once, for queries that read them several times."""
     root = new_run_path(spark, "cleaned")
-    return {name: stage_table(df, f"{root}/{name}") for name, df in _cleaned(spark, data_dir).items()}
+    return {name: stage_table(df, f"{root}/{name}") for name, df in cleaned_registers(spark, data_dir).items()}
 
 
 def post_condition_checks(cleaned: dict[str, DataFrame]) -> DataFrame:
@@ -221,7 +222,7 @@ def publish_cleaned_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is written and read back; the new version becomes current only when
     every write succeeded, so a failing job leaves the published tables unchanged.
     """
-    published = publish_tables(spark, _cleaned(spark, data_dir), published_root(spark))
+    published = publish_tables(spark, cleaned_registers(spark, data_dir), published_root(spark))
     return published.select("register", "n_rows", "n_read_back")
 
 

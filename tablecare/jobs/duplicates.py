@@ -120,22 +120,21 @@ REPEATED_IDS_SQL = " UNION ALL ".join(
 
 
 def repeated_id_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows after the first of every repeated id, for deciding whether they are copies or other events.
+    """The rows after the first of every repeated id in full, for deciding whether they are copies or other events.
 
-    Rows of an id are numbered in order of their columns, and NULL ids are one group.
-    row_text is the whole row, columns joined by '|', NULL as \\N. Nothing is removed.
+    Rows of an id are numbered in the order of the register's columns as stored, NULLs
+    first, and NULL ids are one group. `id` is the group's smallest normalized spelling.
+    Columns that a register lacks are NULL. Nothing is removed.
     """
     parts = []
-    for register, (id_col, expr) in _ids().items():
-        raw = read_register(spark, data_dir, register).withColumn(id_col, expr)
-        surplus = duplicates.find_duplicate_keys(raw, [id_col])
-        parts.append(
-            surplus.select(
-                F.lit(register).alias("register"), F.col(id_col).alias("id"), "row_num",
-                duplicates.row_text(F.struct(*raw.columns), raw).alias("row_text"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    for register, (_, expr) in _ids().items():
+        raw = read_register(spark, data_dir, register)
+        numbered = duplicates.number_duplicates(raw.withColumn("_id", expr), ["_id"], order=raw.columns)
+        surplus = numbered.filter("row_num > 1").withColumn("_key", fold("_id"))
+        names = duplicates.repeated_ids(raw, expr).select("id", fold("id").alias("_name"))
+        named = surplus.join(names, F.col("_key").eqNullSafe(F.col("_name")))
+        parts.append(named.select(F.lit(register).alias("register"), "id", "row_num", *raw.columns))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 _ID_COLS = {
@@ -146,16 +145,14 @@ _ID_COLS = {
 
 
 def _surplus_sql(r: str) -> str:
-    id_col, cols = _ID_COLS[r]
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in [id_col, *(c for c in cols if c != id_col)])
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in _ID_COLS[r][1])
     return (
-        f"SELECT '{r}' AS register, {id_col} AS id, rn AS row_num, concat_ws('|', {', '.join(map(_text, cols))}) AS row_text "
-        f"FROM (SELECT *, row_number() OVER (PARTITION BY {q.fold(id_col)} ORDER BY {order})::INTEGER AS rn "
-        f"FROM (SELECT * REPLACE ({_ID_SQL[r]} AS {id_col}) FROM {r})) WHERE rn > 1"
+        f"SELECT '{r}' AS register, min({_ID_SQL[r]}) OVER (PARTITION BY {q.fold(_ID_SQL[r])}) AS id, "
+        f"row_number() OVER (PARTITION BY {q.fold(_ID_SQL[r])} ORDER BY {order})::INTEGER AS row_num, * FROM {r}"
     )
 
 
-REPEATED_ID_SURPLUS_ROWS_SQL = " UNION ALL ".join(map(_surplus_sql, _ID_COLS))
+REPEATED_ID_SURPLUS_ROWS_SQL = f"SELECT * FROM ({' UNION ALL BY NAME '.join(map(_surplus_sql, _ID_COLS))}) WHERE row_num > 1"
 
 
 def _classified(spark: SparkSession, data_dir: str, register: str) -> DataFrame:

@@ -142,18 +142,23 @@ def number_duplicates(
     before = Window.partitionBy(*group_keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_c").over(before), F.lit(0))
     flat = counts.select(*[F.col("_row").getField(c).alias(c) for c in df.columns], "_c", offset.alias("_off"))
-    chunks = flat.withColumn(
-        "_from", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_c"), F.lit(EXPANDED_ROWS).cast("bigint")))
-    )
-    last = F.least(F.col("_c"), F.col("_from") + EXPANDED_ROWS - 1)
-    numbered = (
-        chunks.hint("rebalance")
-        .withColumn("_n", F.explode(F.sequence("_from", last)))
-        .select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name))
+    numbered = write_out(flat, "_c", "_n").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name)
     )
     return unique.withColumn(name, F.lit(1)).unionByName(numbered)
 
 
+def write_out(df: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row as often as its column `count` says, numbered from 1 in `name`.
+
+    The copies are made in chunks of EXPANDED_ROWS that are spread over the cluster.
+    """
+    step = F.lit(EXPANDED_ROWS).cast("bigint")
+    chunks = df.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count), step)))
+    last = F.least(F.col(count), F.col("_from") + EXPANDED_ROWS - 1)
+    return chunks.hint("rebalance").withColumn(name, F.explode(F.sequence("_from", last))).drop("_from")
+
+
 def find_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Surplus copies of whole rows: n - 1 rows per group of n equal rows."""
     return number_duplicates(df, cols).filter(F.col("row_num") > 1)

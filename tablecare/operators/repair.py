@@ -5,7 +5,7 @@ Each returns a new DataFrame; only `delete_where` changes the row count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,3 +131,20 @@ def replace_values(df: DataFrame, col: str, pairs: DataFrame, old: str = "name",
     )
     joined = df.join(mapping, fold(df[col]) == F.col("_old_key"), "left")
     return joined.withColumn(col, F.coalesce(F.col("_new_value"), F.col(col))).drop("_old_key", "_new_value")
+
+
+def changed_values(raw: DataFrame, clean: Callable[..., DataFrame]) -> DataFrame:
+    """What a cleaning function changes: column_name, old_value, new_value and n_rows, the rows that held the old value.
+
+    `clean` takes the raw rows and `keep`, names of columns to pass on. The stored values
+    travel beside the cleaned ones through one pass, and only those that differ by code
+    point become rows, which are counted before they are shuffled. NULL is never a change.
+    """
+    stored = {f"_stored_{k}": F.col(f"`{name}`").cast("string") for k, name in enumerate(raw.columns)}
+    both = clean(raw.withColumns(stored), keep=list(stored))
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(old).alias("old_value"), F.col(name).cast("string").alias("new_value"))
+        for old, name in zip(stored, raw.columns)
+    ])
+    changes = both.select(F.explode(F.filter(pairs, lambda x: x["old_value"] != x["new_value"])).alias("change")).select("change.*")
+    return changes.groupBy("column_name", "old_value", "new_value").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.dates import DAY_FIRST_DASH, ISO, MONTH_FIRST_DASH, read_date
 from tablecare.functions.text import col_of, fold
+from tablecare.operators.duplicates import write_out
 from tablecare.sources.tables import work_dir
 
 
@@ -79,6 +80,23 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
+def with_position_of_copies(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n in a total order of which many may be identical.
+
+    Identical rows would all be sorted into one task. So they are counted, the different
+    rows are ordered and add up the counts before them, and each is then written out again
+    as often as it was there.
+    """
+    work_dir(df.sparkSession)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = counted.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = rows.withColumn("_p", F.shiftright("_mid", 33))
+    earlier = lambda window: F.coalesce(F.sum("_copies").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = rows.groupBy("_p").agg(F.sum("_copies").alias("_copies")).select("_p", earlier(Window.orderBy("_p")).alias("_off"))
+    placed = rows.join(F.broadcast(parts), "_p").withColumn("_before", earlier(Window.partitionBy("_p").orderBy("_mid")))
+    return write_out(placed, "_copies", "_n").select(*df.columns, (F.col("_off") + F.col("_before") + F.col("_n")).alias(name))
+
+
 def sort_for_review(df: DataFrame, col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Ascending case-insensitive sort on a text column, NULLs first; text dates sort as text."""
     order = [fold(col).asc_nulls_first(), F.col(col).asc_nulls_first()]

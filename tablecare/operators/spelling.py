@@ -1,9 +1,11 @@
 """Near spellings: suggestions, suggestion chains and clusters of one-edit variants.
 
-Candidate pairs come from a join on deletion keys: every string is keyed by itself
-and by each string obtained by deleting one character. Two strings at edit distance
-one always share a key, so the join finds every such pair exactly without pairing
-all strings in a block; each candidate is then confirmed with `levenshtein`.
+Candidate pairs come from a join on keys, never from pairing all strings in a block, and
+each candidate is then confirmed with `levenshtein`. For one edit, every string is keyed by
+itself and by each string obtained by deleting one character; two strings one edit apart
+always share a key. For more edits, the shorter string is cut into one part more than there
+may be edits. One part then stays whole and stands in the other string, shifted by no more
+places than there are edits.
 """
 
 from __future__ import annotations
@@ -24,19 +26,47 @@ def deletion_keys(c: str | Column) -> Column:
     return F.array_distinct(F.concat(F.array(s), deleted))
 
 
+def _part_key(s: Column, length: Column, part: Column, shift: Column, parts: int) -> Column:
+    """Key of the piece of `s` where a string of `length` has its part of that number, moved by `shift`; NULL past the ends."""
+    start = F.floor(part * length / parts)
+    size = F.floor((part + 1) * length / parts) - start
+    begin = start + shift
+    key = F.concat_ws("|", length, part, F.substring(s, (begin + 1).cast("int"), size.cast("int")))
+    return F.when((begin >= 0) & (begin + size <= F.length(s)), key)
+
+
+def own_parts(c: str | Column, max_edits: int) -> Column:
+    """Keys of a string's parts, one more than `max_edits`."""
+    s = col_of(c)
+    return F.transform(F.sequence(F.lit(0), F.lit(max_edits)), lambda i: _part_key(s, F.length(s), i, F.lit(0), max_edits + 1))
+
+
+def possible_parts(c: str | Column, max_edits: int) -> Column:
+    """Keys of all parts that equally long or shorter strings within `max_edits` edits may share with this one."""
+    s, k = col_of(c), max_edits
+    shifts = lambda length, i: F.transform(F.sequence(F.lit(-k), F.lit(k)), lambda d: _part_key(s, length, i, d, k + 1))
+    numbers = lambda length: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(k)), lambda i: shifts(length, i)))
+    lengths = F.sequence(F.greatest(F.length(s) - k, F.lit(0)), F.length(s))
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(lengths, numbers))))
+
+
 def near_pairs(items: DataFrame, text: str, max_edits: int = 1) -> DataFrame:
-    """Ordered pairs (a_*, b_*) of distinct rows whose `text` is within one edit.
+    """Ordered pairs (a_*, b_*) of distinct rows whose `text` is within `max_edits` edits.
 
     `items` must hold one row per distinct `text`. Output columns are the item
     columns prefixed with 'a_' and 'b_', plus `distance`.
     """
-    if max_edits != 1:
-        raise ValueError("only one-edit neighbourhoods are supported")
-    keyed = items.select(*items.columns, F.explode(deletion_keys(text)).alias("_dk"))
-    a = keyed.select(*[F.col(c).alias(f"a_{c}") for c in items.columns], F.col("_dk"))
-    b = keyed.select(*[F.col(c).alias(f"b_{c}") for c in items.columns], F.col("_dk"))
+    if max_edits < 1:
+        raise ValueError("max_edits must be 1 or more")
+    left, right = (deletion_keys(text),) * 2 if max_edits == 1 else (own_parts(text, max_edits), possible_parts(text, max_edits))
+    a = items.select(*[F.col(c).alias(f"a_{c}") for c in items.columns], F.explode(left).alias("_dk"))
+    b = items.select(*[F.col(c).alias(f"b_{c}") for c in items.columns], F.explode(right).alias("_dk"))
+    found = a.join(b, "_dk")
+    if max_edits > 1:
+        turned = {f"{x}_{c}": F.col(f"{y}_{c}") for x, y in ("ab", "ba") for c in items.columns}
+        found = found.unionByName(found.select(*[c.alias(name) for name, c in turned.items()], "_dk"))
     pairs = (
-        a.join(b, "_dk")
+        found
         .filter(F.col(f"a_{text}") != F.col(f"b_{text}"))
         .drop("_dk")
         .dropDuplicates([f"a_{text}", f"b_{text}"])
@@ -60,7 +90,7 @@ def last_word(c: Column) -> Column:
 
 
 def suggest_spellings(df: DataFrame, col: str, block=last_word, max_edits: int = 1) -> DataFrame:
-    """For each spelling group, a strictly more frequent group one edit away.
+    """For each spelling group, a strictly more frequent group at most `max_edits` edits away.
 
     Groups are compared by their lower-cased shown spellings, and only when `block`
     (a function of the lower-cased spelling, by default its last word) agrees; pass
@@ -71,7 +101,7 @@ def suggest_spellings(df: DataFrame, col: str, block=last_word, max_edits: int =
     pairs = near_pairs(groups.select("lower", "name", "n_rows"), "lower", max_edits)
     same_block = F.lit(True) if block is None else block(F.col("a_lower")) == block(F.col("b_lower"))
     best = (
-        pairs.filter((F.col("distance") == 1) & same_block)
+        pairs.filter((F.col("distance") >= 1) & same_block)
         .filter(F.col("b_n_rows") > F.col("a_n_rows"))
         .groupBy("a_name", "a_n_rows")
         .agg(F.min(F.struct((-F.col("b_n_rows")).alias("neg_rows"), F.col("b_name").alias("name"))).alias("_best"))

@@ -6,6 +6,8 @@ reported, not repaired. Expected plan: scan and one projection, no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ COLUMNS = COMPLAIN_CLEAN.names
 CANONICAL_CATEGORIES = ("High", "Mid", "Low")
 
 
-def clean_complain_register(raw: DataFrame, on_error: str = "raise") -> DataFrame:
-    """Typed dates, normalized ids, canonical categories and lines, stripped text."""
+def clean_complain_register(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed dates, normalized ids, canonical categories and lines, stripped text; `keep` names other columns to pass on."""
     return raw.withColumns(
         {
             "complained_date": to_date_checked("complained_date", ISO, on_error),
@@ -34,7 +36,7 @@ def clean_complain_register(raw: DataFrame, on_error: str = "raise") -> DataFram
             "product_name": strip("product_name"),
             "complain_reason": strip("complain_reason"),
         }
-    ).select(*COLUMNS)
+    ).select(*COLUMNS, *keep)
 
 
 def before_production(df: DataFrame) -> DataFrame:

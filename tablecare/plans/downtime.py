@@ -6,6 +6,8 @@ only reported. Expected plan: scan and one projection, no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,15 @@ from tablecare.sources.schemas import DOWNTIME_CLEAN, DOWNTIME_RAW
 COLUMNS = DOWNTIME_CLEAN.names
 
 
-def clean_downtime_register(raw: DataFrame, on_error: str = "raise") -> DataFrame:
-    """Absolute durations, typed dates and canonical line labels; one row per input row."""
+def clean_downtime_register(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
+    """Absolute durations, typed dates and canonical line labels; one row per input row. `keep` names other columns to pass on."""
     return raw.withColumns(
         {
             "date": to_date_checked("date", ISO, on_error),
             "line_number": downtime_line("line_number"),
             "duration_minutes": F.abs("duration_minutes"),
         }
-    ).select(*COLUMNS)
+    ).select(*COLUMNS, *keep)
 
 
 def audit_downtime_register(raw: DataFrame) -> dict[str, DataFrame]:

@@ -7,13 +7,12 @@ instead of guessed. Every row is kept and durations are never edited.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecare.functions.dates import ISO, read_date
+from tablecare.functions.dates import ISO, read_date, to_date_checked
 from tablecare.functions.text import fold, normalize_id
 from tablecare.operators import audit, duplicates, repair, review, spelling
 from tablecare.plans.common import JobResult, run_cleaning_job
@@ -40,11 +39,14 @@ def duration_disagrees(hold_date: Column, close: Column, stored: Column) -> Colu
     return F.datediff(close, hold_date) != stored
 
 
-def clean_hold_register(raw: DataFrame, on_error: str = "raise", suggestions: DataFrame | None = None) -> DataFrame:
+def clean_hold_register(
+    raw: DataFrame, on_error: str = "raise", suggestions: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned hold register, one row per input row.
 
     `suggestions` are the accepted (name, suggestion) spelling pairs; by default the
-    ones that suggest_spellings finds in the same table.
+    ones that suggest_spellings finds in the same table. `keep` names other columns to
+    pass on.
     """
     if suggestions is None:
         suggestions = spelling.suggest_spellings(raw, "name")
@@ -57,7 +59,7 @@ def clean_hold_register(raw: DataFrame, on_error: str = "raise", suggestions: Da
     df = repair.flag_duration_mismatch(
         df, "hold_date_validation", read_date("hold_date", ISO), F.col("hold_close_date"), "hold_duration_days"
     )
-    return df.select(*COLUMNS)
+    return df.select(*COLUMNS, *keep)
 
 
 def duration_mismatches(raw: DataFrame) -> DataFrame:
@@ -185,47 +187,72 @@ def run_hold_job(spark: SparkSession, raw: DataFrame, out_root: str) -> JobResul
     )
 
 
-def _update_keys(prefix: str) -> list[Column]:
-    """What identifies a hold in an update: its normalized id, hyphenated date, product and quantity."""
-    values = {"hold_id": normalize_id("hold_id"), "hold_date": hyphenated("hold_date")}
-    return [values.get(c, F.col(c)).alias(f"{prefix}{c}") for c in KEY_COLUMNS]
+def id_key() -> Column:
+    """What holds and their updates are matched by: the normalized id, ignoring case and accents."""
+    return fold(normalize_id("hold_id"))
 
 
-def _same_hold(left: str, right: str) -> Column:
-    return reduce(and_, [F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}")) for c in KEY_COLUMNS])
+def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply later updates of holds to the cleaned hold table.
 
+    `updates` has update_id (rising), hold_id, hold_close_date and hold_duration_days. The
+    latest update of a hold sets both values, also to NULL: a hold without a close date is
+    open again. The duration check then runs again, so a flag can only go from 'Valid' to
+    'Unclear'. All rows are kept.
 
-def apply_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply later hold updates (close date, duration) to the cleaned hold table.
-
-    `updates` has hold_id, hold_date, product_id, hold_qty, hold_close_date,
-    hold_duration_days and updated_at. Ids alone are reused or missing, so a hold is
-    identified by all of the first four, NULL equal to NULL; only holds that agree in
-    all of them are updated alike. The latest update per hold wins and its non-null
-    values replace the stored ones; the duration check then runs again, so a flag can
-    only go from 'Valid' to 'Unclear'. Rows without an update are unchanged and the row
-    count is kept.
+    Ids are reused. An update is applied where all rows with its id name one hold, the same
+    hold date, product and quantity; which of several holds is meant can't be told, so those
+    keep their values, and `unapplied_updates` lists the updates left over.
     """
-    change = F.struct(
-        F.col("updated_at"),
-        read_date(F.col("hold_close_date").cast("string"), ISO).alias("close"),
-        F.col("hold_duration_days").cast("int").alias("days"),
-    )
-    keys = [f"_u_{c}" for c in KEY_COLUMNS]
-    latest = updates.select(*_update_keys("_u_"), change.alias("_u")).groupBy(*keys).agg(F.max("_u").alias("_u"))
-    updated = cleaned.join(latest, _same_hold("", "_u_"), "left").withColumns(
-        {
-            "hold_close_date": F.coalesce(F.col("_u.close"), F.col("hold_close_date")),
-            "hold_duration_days": F.coalesce(F.col("_u.days"), F.col("hold_duration_days")),
-        }
-    ).drop(*keys, "_u")
+    state = F.struct(F.col("hold_close_date").cast("date").alias("close"), F.col("hold_duration_days").cast("int").alias("days"))
+    latest = updates.groupBy(id_key().alias("_key")).agg(F.max_by(state, "update_id").alias("_latest"))
+    latest = latest.join(_single_holds(cleaned), "_key", "left_semi")
+    joined = cleaned.join(latest, id_key() == F.col("_key"), "left")
+    value = lambda new, old: F.when(F.col("_latest").isNull(), F.col(old)).otherwise(F.col(f"_latest.{new}"))
+    updated = joined.withColumns({"hold_close_date": value("close", "hold_close_date"), "hold_duration_days": value("days", "hold_duration_days")})
     return repair.flag_duration_mismatch(
         updated, "hold_date_validation", read_date("hold_date", ISO), F.col("hold_close_date"), "hold_duration_days"
     ).select(*COLUMNS)
 
 
-def unmatched_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
-    """Updates naming a hold that the cleaned table does not contain."""
-    known = cleaned.select(*_update_keys("_c_")).distinct()
-    named = updates.select("*", *_update_keys("_u_"))
-    return named.join(known, _same_hold("_c_", "_u_"), "left_anti").select(*updates.columns)
+def _single_holds(cleaned: DataFrame) -> DataFrame:
+    """Keys of the ids whose rows all name one hold."""
+    named = F.struct("hold_date", "product_id", "hold_qty")
+    ends = cleaned.filter("hold_id is not null").groupBy(id_key().alias("_key")).agg(F.min(named).alias("_a"), F.max(named).alias("_b"))
+    return ends.filter(F.col("_a").eqNullSafe(F.col("_b"))).select("_key")
+
+
+def unapplied_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates without an id, with an unknown one, or with one that several holds share."""
+    return updates.join(_single_holds(cleaned), id_key() == F.col("_key"), "left_anti")
+
+
+def version_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state of each hold: what the register says, then what each later update made of it.
+
+    Covers the holds whose non-null id no other raw row has. An update that changes neither
+    the close date nor the duration makes no version. Columns: hold_id, version (from 0),
+    update_id (NULL for version 0), replaced_by (the update that ended it; NULL for the
+    current version), hold_close_date and hold_duration_days.
+
+    A version equals the state before it exactly if the update's own predecessor does, as
+    skipped updates change nothing; so one ordered pass over a hold's updates is enough.
+    """
+    close = to_date_checked("hold_close_date")
+    holds = raw.withColumn("close", close).filter("hold_id is not null").groupBy(id_key().alias("_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(normalize_id("hold_id")).alias("hold_id"), F.min("close").alias("close"),
+        F.min("hold_duration_days").alias("days"),
+    ).filter("n = 1")
+    later = updates.select(
+        id_key().alias("_key"), "update_id", F.col("hold_close_date").cast("date").alias("close"), F.col("hold_duration_days").alias("days")
+    )
+    columns = ["_key", "hold_id", "update_id", "close", "days"]
+    first = holds.withColumn("update_id", F.lit(None).cast("bigint"))
+    states = first.select(columns).union(later.join(holds.select("_key", "hold_id"), "_key").select(columns))
+    order = Window.partitionBy("_key").orderBy(F.col("update_id").asc_nulls_first())
+    same = F.lag("close").over(order).eqNullSafe(F.col("close")) & F.lag("days").over(order).eqNullSafe(F.col("days"))
+    versions = states.withColumn("same", same).filter("update_id is null or not same")
+    return versions.select(
+        "hold_id", (F.row_number().over(order) - 1).alias("version"), "update_id", F.lead("update_id").over(order).alias("replaced_by"),
+        F.col("close").alias("hold_close_date"), F.col("days").alias("hold_duration_days"),
+    )

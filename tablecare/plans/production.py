@@ -6,6 +6,8 @@ or line alias collapse. Expected plan: scan, projection, one aggregation shuffle
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,18 @@ from tablecare.functions.labels import production_line
 from tablecare.operators import audit, duplicates, review
 from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.summary import count_true, to_rules
+from tablecare.sources.months import MonthlyTables
 from tablecare.sources.schemas import PRODUCTION_CLEAN
+from tablecare.sources.tables import replace_table
 
 COLUMNS = PRODUCTION_CLEAN.names
 
 
-def standardize_production_log(raw: DataFrame, on_error: str = "raise") -> DataFrame:
-    """Dates typed (slash values day first, others year first) and line aliases mapped."""
+def standardize_production_log(raw: DataFrame, on_error: str = "raise", keep: Sequence[str] = ()) -> DataFrame:
+    """Dates typed (slash values day first, others year first) and line aliases mapped; `keep` names other columns to pass on."""
     return raw.withColumns(
         {"date": to_production_date_checked("date", on_error), "line_number": production_line("line_number")}
-    ).select(*COLUMNS)
+    ).select(*COLUMNS, *keep)
 
 
 def clean_production_log(raw: DataFrame, on_error: str = "raise") -> DataFrame:
@@ -132,3 +136,25 @@ def increment_rows(existing: DataFrame, batch_raw: DataFrame) -> DataFrame:
     for i in range(len(COLUMNS)):
         cond = cond & batch[f"_b{i}"].eqNullSafe(candidates[f"_o{i}"])
     return batch.join(candidates, cond, "left_anti").select(*COLUMNS)
+
+
+def merge_increment(tables: MonthlyTables, batch_raw: DataFrame, name: str = "production_log") -> int:
+    """Add a batch's new rows to the log published by month; returns how many there were.
+
+    Equal rows have equal dates, so only the batch's own months are read, and no file of the
+    published log is rewritten.
+    """
+    months = standardize_production_log(batch_raw).select(F.trunc("date", "month")).distinct().collect()
+    existing = tables.read(name, [month for month, in months])
+    return tables.append(name, increment_rows(existing, batch_raw), F.col("date"))
+
+
+def replace_published_log(spark: SparkSession, name: str, cleaned: DataFrame) -> DataFrame:
+    """Give a cleaned log the name of the catalog table it replaces, if it holds no duplicate rows."""
+
+    def check(written: DataFrame) -> None:
+        failed = [row["check_name"] for row in production_checks(written).collect() if not row["passed"]]
+        if failed:
+            raise RuntimeError(f"{name} stays as it is: {', '.join(failed)}")
+
+    return replace_table(spark, name, cleaned, check)

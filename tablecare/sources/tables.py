@@ -69,13 +69,14 @@ def scan_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return spark.table(source)
 
 
-def read_raw_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str | list[str], schema: StructType, line_breaks: bool = True) -> DataFrame:
     """Read comma-separated files with a header under a declared schema.
 
     Text keeps its case and surrounding spaces and dates stay text. The header must
     match the schema's names and count, and a malformed row fails the whole read.
     An empty field is NULL; a quoted empty field is an empty string. Quotes inside a
-    quoted field are doubled.
+    quoted field are doubled. A file is read by one task, as its values may hold line
+    breaks; say `line_breaks=False` where none does, and large files are split.
     """
     read = (
         spark.read.schema(schema)
@@ -84,7 +85,7 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], schema: StructType)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
@@ -131,18 +132,36 @@ def load_typed_table(df: DataFrame, schema: StructType, target: str | None = Non
     return df.sparkSession.read.schema(schema).parquet(target)
 
 
-def replace_table(spark: SparkSession, old: str, new: str) -> DataFrame:
-    """Give a cleaned catalog table the name of the dirty one it replaces.
+def replace_table(spark: SparkSession, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Let the name of a catalog table stand for other rows from now on, all or nothing.
 
-    Drops `old`, then renames `new` to `old`. `new` must already be written and
-    complete; the two steps are not atomic, so readers may briefly see no table.
-    For an all-or-nothing swap of several tables use `publish_tables`.
+    The rows are written to a new place and read back. `check` sees them there and stops the
+    replacement by raising. Only then is the name pointed to them, by a single change of the
+    catalog; whatever fails before that leaves the old table in place. The columns must
+    be those of the old table. Its files stay where they are, for readers still using them.
     """
-    if not spark.catalog.tableExists(new):
-        raise ValueError(f"table {new} must be written before it replaces {old}")
-    spark.sql(f"DROP TABLE IF EXISTS {old}")
-    spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
-    return spark.table(old)
+    old = [(field.name, field.dataType) for field in spark.table(name).schema]
+    if [(field.name, field.dataType) for field in df.schema] != old:
+        raise ValueError(f"the columns given are not those of {name}")
+    path = new_run_path(spark, "tables")
+    written = stage_table(df, path)
+    if check:
+        check(written)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def write_by(df: DataFrame, column: str, path: str) -> int:
+    """Write Parquet files into one folder for each value of a column; returns the number of rows.
+
+    Rows are gathered by the column first, so that each folder gets few files; a value with
+    very many rows is split over several tasks.
+    """
+    obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
+    observed = df.hint("rebalance", F.col(column)).observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    observed.write.mode("errorifexists").partitionBy(column).parquet(path)
+    return int(obs.get["n_rows"])
 
 
 def write_cleaned(df: DataFrame, path: str, fmt: str = "parquet") -> int:

@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-REGISTERS = ("production_log", "downtime_register", "hold_register", "complain_register")
+TABLES = ("production_log", "downtime_register", "hold_register", "complain_register", "hold_updates", "hold_entries", "complain_triage")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in REGISTERS:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

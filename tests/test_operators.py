@@ -313,16 +313,25 @@ def test_duration_mismatches_where(spark):
     assert rows(out, "id") == [("a",)]
 
 
-def test_replace_table(spark):
+def test_replace_table_is_all_or_nothing(spark):
     from tablecare.sources.tables import replace_table
 
-    spark.createDataFrame([(1,)], "x int").write.saveAsTable("dirty_copy")
-    spark.createDataFrame([(2,), (3,)], "x int").write.saveAsTable("clean_copy")
-    out = replace_table(spark, "dirty_copy", "clean_copy")
-    assert sorted(rows(out)) == [(2,), (3,)]
-    assert not spark.catalog.tableExists("clean_copy")
-    with pytest.raises(ValueError):
-        replace_table(spark, "dirty_copy", "missing_copy")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("replaced_copy")
+
+    def refuse(written):
+        raise RuntimeError(f"{written.count()} rows refused")
+
+    with pytest.raises(RuntimeError, match="2 rows refused"):
+        replace_table(spark, "replaced_copy", spark.createDataFrame([(2,), (3,)], "x int"), refuse)
+    with pytest.raises(Exception):
+        replace_table(spark, "replaced_copy", spark.createDataFrame([(2,)], "x int").select(F.raise_error(F.lit("broken")).cast("int").alias("x")))
+    with pytest.raises(ValueError, match="columns"):
+        replace_table(spark, "replaced_copy", spark.createDataFrame([(2,)], "y int"))
+    assert rows(spark.table("replaced_copy")) == [(1,)]
+    before = {t.name for t in spark.catalog.listTables()}
+    replace_table(spark, "replaced_copy", spark.createDataFrame([(2,), (3,)], "x int"))
+    assert sorted(rows(spark.table("replaced_copy"))) == [(2,), (3,)]
+    assert {t.name for t in spark.catalog.listTables()} == before
 
 
 def test_dedupe_hash_prefilter_edge_cases(spark):
@@ -362,22 +371,34 @@ def test_increment_holds_only_new_rows(spark):
     assert production.increment_rows(existing.unionByName(new), batch).isEmpty()
 
 
-def test_hold_updates_reach_one_of_several_holds_with_an_id(spark):
-    # Made-up holds: two share id and date but not the product, and two have no id.
-    raw = spark.createDataFrame(
-        [(i, "Ann", "2025-01-01", None, p, "Soup", 1, 5, "seal", None, None) for i, p in (("H1", 7), ("H1", 8), (None, 7), (None, 9))],
-        "hold_id string, name string, hold_date string, production_date string, product_id int, product_name string, "
-        "hold_category int, hold_qty int, hold_reason string, hold_close_date string, hold_duration_days int",
-    )
+HOLDS = (
+    "hold_id string, name string, hold_date string, production_date string, product_id int, product_name string, "
+    "hold_category int, hold_qty int, hold_reason string, hold_close_date string, hold_duration_days int"
+)
+UPDATES = "update_id bigint, hold_id string, hold_close_date date, hold_duration_days int"
+
+
+def test_hold_updates_are_applied_where_the_id_names_one_hold(spark):
+    # Made-up holds: H1 is shared by two products, H2 is recorded twice, H3 is closed, and one has no id.
+    holds = [("H1", 7, None, None), ("H1", 8, None, None), ("h2", 7, None, None), (" H2", 7, None, None), ("H3", 7, "2025-01-02", 1), (None, 9, None, None)]
+    raw = spark.createDataFrame([(i, "Ann", "2025-01-01", None, p, "Soup", 1, 5, "seal", c, d) for i, p, c, d in holds], HOLDS)
     cleaned = hold.clean_hold_register(raw)
+    day = dt.date(2025, 1, 4)
     updates = spark.createDataFrame(
-        [(" h1", "2025/01/01", 8, 5, "2025-01-03", 2, "a"), ("H1", "2025-01-01", 8, 5, "2025-01-04", 3, "b"),
-         (None, "2025-01-01", 9, 5, "2025-01-02", 1, "a"), ("H2", "2025-01-01", 8, 5, "2025-01-02", 1, "a")],
-        "hold_id string, hold_date string, product_id int, hold_qty int, hold_close_date string, hold_duration_days int, updated_at string",
+        [(1, "H1", day, 3), (3, " h2", day, 3), (2, "H2", None, None), (4, "h3", None, None), (5, None, day, 3), (6, "H9", day, 3)], UPDATES
     )
-    got = rows(hold.apply_updates(cleaned, updates), "hold_id", "product_id", "hold_duration_days")
-    assert sorted(got, key=str) == sorted([("H1", 7, None), ("H1", 8, 3), (None, 7, None), (None, 9, 1)], key=str)
-    assert rows(hold.unmatched_updates(cleaned, updates), "hold_id") == [("H2",)]
+    got = rows(hold.apply_updates(cleaned, updates), "hold_id", "product_id", "hold_close_date", "hold_duration_days")
+    want = [("H1", 7, None, None), ("H1", 8, None, None), ("H2", 7, day, 3), ("H2", 7, day, 3), ("H3", 7, None, None), (None, 9, None, None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert sorted(rows(hold.unapplied_updates(cleaned, updates), "update_id")) == [(1,), (5,), (6,)]
+
+
+def test_version_history_skips_updates_that_change_nothing(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    raw = spark.createDataFrame([("h1", "Ann", "2025-01-01", None, 7, "Soup", 1, 5, "seal", "2025-01-02", 1)], HOLDS)
+    updates = [(9, "H1", None, None), (2, " H1", day(2), 1), (4, "H1", day(3), 2), (5, "H1", day(3), 2), (7, "h1", day(2), 1), (1, "H2", day(2), 1)]
+    got = rows(hold.version_history(raw, spark.createDataFrame(updates, UPDATES)))
+    assert sorted(got) == [("H1", 0, None, 4, day(2), 1), ("H1", 1, 4, 7, day(3), 2), ("H1", 2, 7, 9, day(2), 1), ("H1", 3, 9, None, None, None)]
 
 
 def test_surplus_rows_of_repeated_ids(spark, tmp_path):
@@ -389,4 +410,37 @@ def test_surplus_rows_of_repeated_ids(spark, tmp_path):
     spark.createDataFrame(stops, DOWNTIME_RAW).write.parquet(f"{tmp_path}/downtime_register.parquet")
     spark.createDataFrame([], HOLD_RAW).write.parquet(f"{tmp_path}/hold_register.parquet")
     spark.createDataFrame([], COMPLAIN_RAW).write.parquet(f"{tmp_path}/complain_register.parquet")
-    assert rows(repeated_id_surplus_rows(spark, str(tmp_path))) == [("downtime_register", "d1", 2, "2025-01-01|d1|L1|DS|jam|5")]
+    assert rows(repeated_id_surplus_rows(spark, str(tmp_path))) == [
+        ("downtime_register", "D1", 2, "2025-01-02", "D1", "L1", "DS", "jam", 5, *[None] * 15)
+    ]
+
+
+def test_near_pairs_with_more_edits(spark):
+    import random
+
+    from tablecare.operators.spelling import near_pairs
+
+    def edits(a, b):
+        line = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, line[0] = line[0], i
+            for j, y in enumerate(b, 1):
+                last, line[j] = line[j], min(line[j] + 1, line[j - 1] + 1, last + (x != y))
+        return line[-1]
+
+    r = random.Random(4)
+    words = {"", "a", "ab", "abc", "é", "xyz"} | {"".join(r.choices("abcé", k=r.randint(0, 9))) for _ in range(150)}
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    for k in (1, 2, 3):
+        got = {(a, b): d for a, b, d in near_pairs(df, "w", k).collect()}
+        assert got == {(a, b): edits(a, b) for a in words for b in words if a != b and edits(a, b) <= k}
+
+
+def test_positions_of_many_identical_rows(spark):
+    from tablecare.operators.review import with_position_of_copies
+
+    df = spark.createDataFrame([("b",)] * 25_000 + [("a",), ("c",), (None,), (None,)], "x string").repartition(4)
+    got = with_position_of_copies(df, [F.col("x").asc_nulls_first()])
+    assert rows(got.groupBy("x").agg(F.min("position"), F.max("position"), F.count_distinct("position")).orderBy("x")) == [
+        (None, 1, 2, 2), ("a", 3, 3, 1), ("b", 4, 25_003, 25_000), ("c", 25_004, 25_004, 1)
+    ]
