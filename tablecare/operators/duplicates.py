@@ -36,6 +36,11 @@ def row_keys(df: DataFrame, cols: Sequence[str] | None = None, prefix: str = "_k
     return [_key(types[c], F.col(f"`{c}`")).alias(f"{prefix}{i}") for i, c in enumerate(cols or df.columns)]
 
 
+def with_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Add `_h`, a 64-bit hash of the comparison keys."""
+    return df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
+
+
 def split_by_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into (certainly unique, possibly repeated) by a 64-bit hash of their keys.
 
@@ -44,8 +49,11 @@ def split_by_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> tuple
     hashes is small when copies are rare, and adaptive execution then broadcasts it,
     so the unique rows are never shuffled. Hash collisions only move a few unique
     rows to the second part, where they are grouped exactly.
+
+    The rows are read three times. Where they are costly to make, write them once with
+    their hash (`with_key_hash`), which is then used as it stands.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
+    hashed = df if "_h" in df.columns else with_key_hash(df, cols)
     shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
     unique = hashed.join(shared, "_h", "left_anti").drop("_h")
     repeated = hashed.join(shared, "_h", "left_semi").drop("_h")
@@ -80,7 +88,8 @@ def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     each input partition, so a very large group of copies never reaches one task whole.
     """
     cols = list(cols or df.columns)
-    unique, repeated = split_by_key_hash(df.select(*[F.col(f"`{c}`") for c in cols]), cols)
+    kept = [*cols, *(["_h"] if "_h" in df.columns else [])]
+    unique, repeated = split_by_key_hash(df.select(*[F.col(f"`{c}`") for c in kept]), cols)
     keys = grouping_keys(repeated, cols)
     kept = repeated.groupBy(*keys).agg(first_row(cols).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols]

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tablecare.sources.tables import write_by
 
@@ -67,7 +67,7 @@ class MonthlyTables:
         n_rows = write_by(df.withColumn(MONTH, F.trunc(event, "month")), MONTH, path)
         if not n_rows:
             return [Part(name, None, 0, "", df.schema.json())]
-        back = self._spark.read.schema(StructType(df.schema.fields).add(MONTH, "date")).parquet(path)
+        back = self._spark.read.schema(StructType([*df.schema.fields, StructField(MONTH, DateType())])).parquet(path)
         counts = back.groupBy(MONTH).agg(F.count(F.lit(1))).collect()
         if sum(n for _, n in counts) != n_rows:
             raise RuntimeError(f"{name}: wrote {n_rows} rows but read back {sum(n for _, n in counts)}")
@@ -106,4 +106,4 @@ class MonthlyTables:
         paths = [p.path for p in parts if p.n_rows and (months is None or p.month in months)]
         if not paths:
             return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self._spark.read.schema(schema).parquet(*paths)
