@@ -31,6 +31,8 @@ SHORT = 2 * STEPS
 ITEM_BYTES = 16 << 20
 _TABLE = 1 << 18
 _PAIRS = 1 << 15
+#: More places than a text has words.
+_PLACES = 1 << 30
 
 
 def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -39,12 +41,12 @@ def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     cost, start = np.zeros(len(text) + 1, np.int64), places.copy()
     for word in item:
         # Least cost first, then the latest start, in one number.
-        above = (cost + 1) * _TABLE - start
-        beside = np.append(_TABLE << 20, (cost[:-1] + (text != word)) * _TABLE - start[:-1])
+        above = (cost + 1) * _PLACES - start
+        beside = np.append(_PLACES << 30, (cost[:-1] + (text != word)) * _PLACES - start[:-1])
         best = np.minimum(above, beside)
-        best = np.minimum.accumulate(best - places * _TABLE) + places * _TABLE
-        cost = -(-best // _TABLE)
-        start = cost * _TABLE - best
+        best = np.minimum.accumulate(best - places * _PLACES) + places * _PLACES
+        cost = -(-best // _PLACES)
+        start = cost * _PLACES - best
     end = int(np.argmin(cost))
     return int(cost[end]), int(start[end]), end
 

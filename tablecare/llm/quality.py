@@ -3,13 +3,14 @@
 Known good documents are the positives; the rest of the corpus is unlabelled, a mixture in
 which good documents have an estimated share, the class prior. The risk of calling a bad
 document good is what remains of the unlabelled documents' risk once the positives' part
-is taken out. That difference can fall below zero where a model overfits, so it is held at
-zero: the non-negative estimate of the risk. The model is linear over the shapes of a
+is taken out. That difference can fall below zero where a model overfits, so steps that take it
+there are taken back: the non-negative estimate of the risk. The model is linear over the shapes of a
 text: which kinds of bytes follow each other, and how much it repeats itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrays import bound_batches, run_starts, utf8, words
+from tablecare.llm.arrays import bound_batches, row_blocks, run_starts, utf8, words
+from tablecare.sources.tables import new_run_path, stage_table
 
-MOST_SAMPLED = 6000
+MOST_POSITIVES = 6000
+MERGES = 16
+DECAY = 1e-2
+_ROWS = 4096
 #: Kinds of bytes: each ASCII punctuation mark and white space by itself, vowels, other letters, capitals, digits, the rest.
 KINDS = np.full(256, 0)
 KINDS[list(b"bcdfghjklmnpqrstvwxyz")] = 1
@@ -82,24 +87,83 @@ class QualityModel:
         return scored(F.col(text))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk with logistic loss by gradient descent with momentum and scaling."""
-    both = np.vstack([positive, unlabelled]).astype(np.float64)
-    centre, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
-    good, mixed = (positive - centre) / scale, (unlabelled - centre) / scale
-    theta = np.zeros(good.shape[1] + 1)
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
-    slope = lambda rows, pull: np.append(pull @ rows, pull.sum()) / len(rows)
-    for step in range(1, steps + 1):
-        at_good, at_mixed = good @ theta[:-1] + theta[-1], mixed @ theta[:-1] + theta[-1]
-        p_good, p_mixed = 1 / (1 + np.exp(-at_good)), 1 / (1 + np.exp(-at_mixed))
-        as_bad = slope(mixed, p_mixed) - prior * slope(good, p_good)
-        risk = np.logaddexp(0, at_mixed).mean() - prior * np.logaddexp(0, at_good).mean()
-        gradient = prior * slope(good, p_good - 1) + as_bad if risk >= 0 else -as_bad
-        gradient[:-1] += decay * theta[:-1]
-        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(centre, scale, theta[:-1], float(theta[-1]))
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def whole_sum(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up what `part` makes of blocks of feature rows, over a whole table.
+
+    Each task adds up its own rows, and MERGES tasks add up the tasks' sums, so the driver
+    gets a bounded number of them whatever the size of the table.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch.slice(k, _ROWS) for batch in batches for k in range(0, len(batch), _ROWS))
+        yield from _one_row(part(np.frombuffer(utf8(x.column("row"))[0], np.float32).reshape(len(x), -1).astype(np.float64)) for x in blocks)
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _one_row(np.frombuffer(x.as_py()) for batch in batches for x in batch.column("total"))
+
+    totals = rows.mapInArrow(each, "total binary").repartition(MERGES).mapInArrow(again, "total binary").collect()
+    return sum((np.frombuffer(row["total"]) for row in totals), np.zeros(1))
+
+
+def _one_row(values: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for value in values:
+        total = value if total is None else total + value
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+
+def fit(positive: np.ndarray, add_up: Callable[[Callable], np.ndarray], steps: int = 10, decay: float = DECAY) -> QualityModel:
+    """Minimise the non-negative risk with logistic loss; `add_up` sums a function of the unlabelled rows.
+
+    With logistic loss the risk is convex: the unlabelled rows' loss as bad ones, less the
+    class prior times the positives' mean score. Newton's method needs few passes over the
+    corpus. Where a step makes the risk of bad documents negative, or the whole risk larger,
+    the model goes half the way back.
+
+    The class prior is estimated from the same two samples. A first model tells positives
+    from unlabelled text. Above any of its scores there can't be a smaller share of all
+    text than the prior times the share of positives, so the least ratio of the two is taken.
+    """
+    n, *moments = add_up(lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)]))
+    mean, square = np.array(moments).reshape(2, -1) / n
+    scale = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-3
+    shape = lambda x: np.hstack([(x - mean) / scale, np.ones((len(x), 1))])
+    good = shape(positive.astype(np.float64))
+    ridge = np.append(np.full(len(mean), decay), 1e-9)
+
+    def descend(theta: np.ndarray, prior: float) -> np.ndarray:
+        before, least = theta, np.inf
+        for _ in range(steps):
+
+            def part(x: np.ndarray, at: np.ndarray = theta) -> np.ndarray:
+                x = shape(x)
+                p = _sigmoid(x @ at)
+                return np.concatenate([[np.logaddexp(0, x @ at).sum()], p @ x, ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+            loss, *rest = add_up(part) / n
+            slope, curve = np.array(rest[: len(theta)]), np.array(rest[len(theta) :]).reshape(len(theta), -1)
+            risk = loss - prior * (good @ theta).mean() + ridge @ theta**2 / 2
+            if risk > least or loss < prior * np.logaddexp(0, good @ theta).mean():
+                theta = (before + theta) / 2
+                continue
+            before, least = theta, risk
+            step = np.linalg.solve(curve + np.diag(ridge), slope - prior * good.mean(axis=0) + ridge * theta)
+            theta = theta - step
+            if np.abs(step).max() < 1e-3:
+                break
+        return before
+
+    first = descend(np.zeros(good.shape[1]), 0.5)
+    shares = np.linspace(0.5, 0.95, 10)
+    cuts = np.quantile(good @ first, 1 - shares)
+    above = add_up(lambda x: (shape(x) @ first >= cuts[:, None]).sum(axis=1).astype(np.float64)) / n
+    theta = descend(first, float(np.clip((above / shares).min(), 0.01, 0.99)))
+    return QualityModel(mean, scale, theta[:-1], float(theta[-1]))
 
 
 def held_out(doc_id: str) -> Column:
@@ -107,31 +171,29 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED) -> QualityModel:
-    """Learn from documents labelled good and from unlabelled ones, outside the held-out fifth.
+def train(docs: DataFrame, labels: DataFrame, most: int = MOST_POSITIVES) -> QualityModel:
+    """Learn from documents labelled good and from the whole corpus, outside the held-out fifth.
 
-    `labels` has doc_id and quality (1: good, 0: bad). The prior is the share of good ones
-    among the labels that may be learned from; no label enters otherwise but those of the
-    positives. At most `most` positives and as many unlabelled documents are used, those
-    with the least hash of their doc_id. If either is missing, every text scores 0.5.
+    `labels` has doc_id and quality; only those with quality 1 are used, as positives, and
+    at most `most` of them, those with the least hash of their doc_id. All documents count as
+    unlabelled text. Without positives or documents, every text scores 0.5.
     """
-    bound_batches(docs.sparkSession)
-    known = labels.filter(~held_out("doc_id") & F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("id"), "quality")
-    prior = known.agg(F.avg("quality")).first()[0]
-    least = lambda ids, good: ids.orderBy(F.xxhash64("id"), "id").limit(most).withColumn("good", F.lit(good))
-    rest = docs.filter(~held_out("doc_id") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"))
-    chosen = least(known.filter("quality = 1").select("id"), True).union(least(rest, False))
-    sampled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    shape = features(pa.array([""])).shape[1]
-
-    @F.arrow_udf("binary")
-    def described(texts: pa.Array) -> pa.Array:
-        return pa.array([features(texts.slice(i, 1)).tobytes() for i in range(len(texts))], pa.binary())
-
-    rows = sampled.select("good", described("text").alias("row")).collect()
-    good, mixed = (
-        np.frombuffer(b"".join(r["row"] for r in rows if r["good"] == kind), np.float32).reshape(-1, shape) for kind in (True, False)
-    )
-    if not len(good) or not len(mixed):
-        return QualityModel(np.zeros(shape), np.ones(shape), np.zeros(shape), 0.0)
-    return fit(good, mixed, float(prior))
+    spark = docs.sparkSession
+    bound_batches(spark)
+    known = labels.filter(~held_out("doc_id") & (F.col("quality") == 1)).select(F.col("doc_id").alias("id"))
+    chosen = known.distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_blocks(batches, "text", _PIECE):
+            found = features(batch.column("text"))
+            rows = pa.Array.from_buffers(pa.binary(found.shape[1] * 4), len(found), [None, pa.py_buffer(found.tobytes())])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows.cast(pa.binary())], names=["doc_id", "row"])
+
+    texts = docs.filter(~held_out("doc_id")).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = stage_table(texts.mapInArrow(describe, "doc_id bigint, row binary"), new_run_path(spark, "features"))
+    positive = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi").select("row").collect()
+    size = features(pa.array([""])).shape[1]
+    if not positive:
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
+    good = np.frombuffer(b"".join(row["row"] for row in positive), np.float32).reshape(-1, size)
+    return fit(good, lambda part: whole_sum(rows.select("row"), part))

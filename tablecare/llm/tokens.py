@@ -1,8 +1,8 @@
 """Token ids of whole texts by a word-level BPE vocabulary file.
 
-The tokenizer drops white space and never joins across it, so a text's ids are those of
-its words one after another. Words recur, so each is encoded once per worker and then
-looked up.
+A word-level tokenizer drops white space and never joins across it, so a text's ids are
+those of its words one after another. Words recur, so each is encoded once per worker and
+then looked up. Other vocabularies are told by a probe, and encode each text as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 #: Letters A-Z, a-z and those of Latin-1, then ASCII punctuation that no rule of the tokenizer treats apart.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+#: Text on which encoding by words and as a whole agree for a word-level vocabulary in lower case only.
+_PROBE = " One two,  THREE\n\tÜber-naïve (it's) 42nd 它 ÉTÉ... x\u00a0y "
 _loaded: dict[str, "WordEncoder"] = {}
 
 
@@ -56,6 +58,8 @@ class WordEncoder:
         self._code, self._type = ("H", np.uint16) if small else ("I", np.uint32)
         self._words = _Table(self._word, most_words)
         self._parts = _Table(self._part, most_words)
+        self._by_words = True
+        self._by_words = np.array_equal(self(_PROBE.encode(), 0)[:-1], self._tokenizer.encode(_PROBE, add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
         """The ids of letters alone or punctuation alone, in lower case."""
@@ -74,6 +78,8 @@ class WordEncoder:
 
     def __call__(self, text: bytes, end_id: int) -> np.ndarray:
         """The ids of one UTF-8 text, then `end_id`."""
+        if not self._by_words:
+            return np.array([*self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, end_id], self._type)
         ids = b"".join(map(self._words.__getitem__, text.split()))
         return np.frombuffer(ids + array(self._code, [end_id]).tobytes(), self._type)
 

@@ -21,12 +21,14 @@ from tablecare.llm.graph import connected_components
 from tablecare.llm.near_duplicates import near_duplicates
 from tablecare.llm.packing import binary_lengths, pack_documents
 from tablecare.llm.passages import remove_repeated_passages
-from tablecare.llm.quality import held_out, train
+from tablecare.llm.quality import held_out, train, whole_sum
 from tablecare.llm.revisits import canonical_url, resolve_revisits
 from tablecare.llm.sharding import balanced_shards
 from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.llm.token_files import read_token_files, write_token_files
+from tablecare.llm.tokens import word_encoder
 from tablecare.llm.vector_search import top_k
+from tablecare.llm.windows import Units, match_contexts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -311,3 +313,47 @@ def test_pipeline_drops_benchmark_items_without_doc_id(spark, tmp_path):
     docs = spark.createDataFrame([(None, f"before {item} after"), (None, "clean"), (2, item), (2, "also clean"), (3, None)], "doc_id bigint, text string")
     got = corpus_pipeline.drop_benchmark_items(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, "clean"), (2, "also clean"), (3, None)], key=str)
+
+
+def test_quality_learns_from_every_unlabelled_document(spark):
+    # Made-up texts: every sum over the corpus must see all rows, however they are dealt.
+    rows = spark.range(5000).select(F.lit(np.float32(2).tobytes() * 2).alias("row")).repartition(9)
+    assert whole_sum(rows, lambda x: np.array([len(x), x.sum()], float)).tolist() == [5000.0, 20000.0]
+
+
+def test_clashing_columns(spark):
+    # Made-up documents with columns that the operations use as names of their own.
+    texts = [(i, "word " * (i % 7 + 3) + str(i), i, True, 1) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, id bigint, good boolean, row bigint")
+    model = train(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert docs.select(model.score("text")).count() == 40
+
+
+def test_other_vocabularies_encode_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "  Two  words,\n\nand More "
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert word_encoder(path)(text.encode(), 1).tolist() == [*want, 1]
+
+
+def test_alignment_far_into_long_texts():
+    # A text of more than 2^18 words, with the item at its end and one word replaced.
+    text = np.arange(300_000)
+    item = text[-5:].copy()
+    item[2] = -1
+    assert best_alignment(item, text) == (1, 299_995, 300_000)
+
+
+def test_repeated_windows_do_not_depend_on_how_many_are_compared_at_once(spark):
+    # Made-up contexts in 30 groups; in each group the first two share a passage.
+    r = random.Random(8)
+    rows = []
+    for group in range(30):
+        shared = bytes(r.choices(range(97, 123), k=40))
+        for k in range(r.randint(2, 9)):
+            text = bytes(r.choices(range(97, 123), k=20)) + (b"%d%b%d" % (k, shared, k) if k < 2 else b"") + bytes(r.choices(range(97, 123), k=20))
+            rows.append((group, group * 10 + k, 0, 0, 1, 1, text))
+    ddl = "grp bigint, doc_key bigint, text_key int, low int, n int, groups int, context binary"
+    contexts, scheme = spark.createDataFrame(rows, ddl), Units(25, 12, words=False)
+    found = [sorted(map(tuple, match_contexts(contexts, scheme, size).collect())) for size in (1, 7, 10_000)]
+    assert found[0] == found[1] == found[2] == sorted((g * 10 + k, 0, 21, 36) for g in range(30) for k in (0, 1))
