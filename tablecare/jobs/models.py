@@ -41,23 +41,25 @@ def learn_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_features():
-    """One value per feature kind: the stripped lower-case reason text and the product."""
-    return F.array(
-        F.concat(F.lit("reason:"), F.coalesce(F.lower(strip("complain_reason")), F.lit(""))),
-        F.concat(F.lit("product:"), F.coalesce(F.col("product_id").cast("string"), F.lit(""))),
-    )
+    """The different words of the reason in lower case, and the product."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce("complain_reason", F.lit(""))), r"[^\p{L}\p{N}]+"))
+    named = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.concat(F.lit("word:"), w))
+    return F.concat(named, F.array(F.concat(F.lit("product:"), F.coalesce(F.col("product_id").cast("string"), F.lit("")))))
 
 
 def predict_complain_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict High, Mid or Low for complaints whose category falls back to an unmapped value.
 
-    A categorical naive Bayes model over the reason text and the product is
-    trained on the complaints that do map to a canonical category; rare values are
-    shrunk toward their overall frequency so that noise cannot outvote the prior.
+    A naive Bayes model over the words of the reason and the product learns from earlier
+    complaints, whose category was settled after reading them. It so understands new
+    wordings, such as what a caller says about a known fault; rare words are shrunk
+    toward their overall frequency so that noise cannot outvote the others.
     """
     raw = read_register(spark, data_dir, "complain_register")
     std = raw.withColumn("category", complaint_category("complain_category"))
-    table, summary = learning.train_naive_bayes(std, "category", complaint_features(), CATEGORIES)
+    triaged = spark.read.parquet(f"{data_dir.rstrip('/')}/complain_triage.parquet")
+    triaged = triaged.withColumn("category", complaint_category("complain_category"))
+    table, summary = learning.train_naive_bayes(triaged, "category", complaint_features(), CATEGORIES)
     targets = std.filter(complaint.category_fallback("complain_category")).withColumn(
         "_reason_key", F.lower(strip("complain_reason"))
     )

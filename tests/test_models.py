@@ -71,25 +71,17 @@ def test_learn_date_order_matches_brute_force(spark, sf001):
         assert r["proposed_date"] == (_date(r["hold_date"], order) if order else None)
 
 
-def test_category_predictor_beats_nothing_but_the_prior(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.1")
-    std = read_register(spark, data_dir, "complain_register").withColumn(
-        "category", complaint_category("complain_category")
-    )
-    labelled = std.filter(F.col("category").isin(*models.CATEGORIES))
-    held_out = F.abs(F.xxhash64("complain_id", "complained_date")) % 10 == 0
-    train, test = labelled.filter(~held_out), labelled.filter(held_out)
+def test_category_predictor_on_held_out_complaints(spark, data_root):
+    triaged = spark.read.parquet(os.path.join(data_root, "sf0.01", "complain_triage.parquet"))
+    labelled = triaged.withColumn("category", complaint_category("complain_category")).filter(F.col("category").isin(*models.CATEGORIES))
+    held_out = F.xxhash64("triage_id") % 5 == 0
     feats = models.complaint_features()
-    table, summary = learning.train_naive_bayes(train, "category", feats, models.CATEGORIES)
-    docs = test.withColumn("_k", F.lower(F.trim("complain_reason")))
-    preds = learning.predict_naive_bayes(docs, ["_k", "product_id"], feats, table, summary, models.CATEGORIES)
-    scored = docs.join(preds, ["_k", "product_id"]).select("category", "predicted_category").toPandas()
-    accuracy = (scored["category"] == scored["predicted_category"]).mean()
+    table, sizes = learning.train_naive_bayes(labelled.filter(~held_out), "category", feats, models.CATEGORIES)
+    test = labelled.filter(held_out)
+    scored = learning.predict_naive_bayes(test, ["triage_id", "category"], feats, table, sizes, models.CATEGORIES).toPandas()
     majority = scored["category"].value_counts(normalize=True).max()
-    # The reason texts of these tables carry no information about the category,
-    # so the honest bar is the majority-class rate.
-    assert accuracy >= majority - 0.02
-    assert set(scored["predicted_category"]) <= set(models.CATEGORIES)
+    assert len(scored) == test.count() and majority < 0.5
+    assert (scored["category"] == scored["predicted_category"]).mean() > 0.85
 
 
 def test_outliers_match_exact_medians(spark, sf0001):
