@@ -7,14 +7,16 @@ only run while bins are empty, and the last ones visit every bin in turn, so all
 fill. Two sets agree on a bin with a probability equal to their similarity, and the
 share of agreeing bins concentrates around it as for independent samples.
 
-Sets that agree on a whole band of bins are candidates. Candidates connected with each
-other form a cluster, whose sets are then compared exactly. Copies of one set take part
-once, whatever their number.
+Sets that agree on a whole band of bins share a bucket. Their sketches are compared there,
+so that unlike sets that met by chance are not held together. What is left connected forms a
+cluster, whose sets are then compared exactly. Copies of one set take part once, whatever
+their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from tablecare.llm.graph import connected_components
 from tablecare.sources.tables import new_run_path, stage_table
 
 BANDS, ROWS = 40, 6
+# How far two estimates from sketches may be off together: over four standard deviations with 240 bins.
+MARGIN = 0.2
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -75,7 +79,7 @@ def sketches(shingles: np.ndarray, starts: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _describe(size: int, bands: int, rows: int):
-    """A row for each document: size and fingerprint of its set, and the hash of each band of its sketch."""
+    """A row for each document: size and fingerprint of its set, the hash of each band of its sketch, and a byte of each bin."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, "text"):
@@ -88,12 +92,58 @@ def _describe(size: int, bands: int, rows: int):
                 keys = mix(keys * np.uint64(31) + sketch[:, :, k])
             flat = pa.array(keys.reshape(-1).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, bands, dtype=np.int32)), flat)
-            columns = [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(a), pa.array(b), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
+            bins = pa.array([x.tobytes() for x in sketch.reshape(len(batch), -1).astype(np.uint8)], pa.binary())
+            columns = [batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(a), pa.array(b), lists, bins]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "buckets", "sketch"])
 
     return describe
 
 
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of bins on which two sketches agree."""
+    for batch in batches:
+        if len(batch):
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("sketch", "low_sketch"))
+            columns = [batch.column("high"), batch.column("low"), pa.array((a == b).mean(axis=1))]
+            yield pa.RecordBatch.from_arrays(columns, names=["high", "low", "agree"])
+
+
+def candidate_links(nodes: DataFrame, percent: int, pivots: int = 3) -> DataFrame:
+    """Links (high, low) that keep all sets together which share a bucket and may be similar.
+
+    `nodes` has node, buckets and sketch. All members of a bucket are compared with its least
+    one, by sketch. Those that are at all alike are linked to it, and those that are not nearly
+    equal to it stay and are compared with the least one left. Distances between sets obey
+    the triangle inequality: of two sets that share `percent` %, either both are linked to the
+    least one or both stay. So similar sets are kept together, and unlike ones part. What
+    still shares a bucket after `pivots` turns is linked without a comparison.
+    """
+    joined = min(0.45, percent / 100 - MARGIN)
+    settled = joined + 1 - percent / 100 + MARGIN
+    spark = nodes.sparkSession
+    path = new_run_path(spark, "candidates")
+    members = nodes.select(F.col("node").alias("high"), F.explode("buckets").alias("bucket"))
+    sketch = nodes.select("node", "sketch")
+    low_sketch = nodes.select(F.col("node").alias("low"), F.col("sketch").alias("low_sketch"))
+    found = []
+    for turn in range(pivots):
+        shared = stage_table(_with_least(members), f"{path}/shared={turn}")
+        pairs = shared.select("high", "low").distinct().join(sketch, F.col("high") == F.col("node")).join(low_sketch, "low")
+        compared = stage_table(
+            pairs.select("high", "low", "sketch", "low_sketch").mapInArrow(_agreement, "high bigint, low bigint, agree double"),
+            f"{path}/compared={turn}",
+        )
+        found.append(compared.filter(F.col("agree") >= joined).select("high", "low"))
+        members = shared.join(compared.filter(F.col("agree") < settled), ["high", "low"], "left_semi").select("high", "bucket")
+    return reduce(DataFrame.union, found, _with_least(members).select("high", "low"))
+
+
+def _with_least(members: DataFrame) -> DataFrame:
+    """The members of each bucket that has several, but for the least, with the least beside them."""
+    least = members.groupBy("bucket").agg(F.min("high").alias("low"), F.max("high").alias("most")).filter("low < most")
+    return members.join(least.select("bucket", "low"), "bucket").filter("high > low")
+
+
 def _sets(size: int):
     """The full set of each candidate, as packed 64-bit hashes."""
 
@@ -209,18 +259,19 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = stage_table(
         texts.mapInArrow(
-            _describe(shingle_words, bands, rows), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, buckets array<bigint>"
+            _describe(shingle_words, bands, rows),
+            "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, buckets array<bigint>, sketch binary",
         ),
         new_run_path(spark, "sketches"),
     )
     fingerprint = ["n_shingles", "set_a", "set_b"]
-    nodes = described.filter("n_shingles > 0 and doc_id is not null").groupBy(*fingerprint).agg(
-        F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
+    nodes = stage_table(
+        described.filter("n_shingles > 0 and doc_id is not null").groupBy(*fingerprint).agg(
+            F.min("doc_id").alias("node"), F.first(F.struct("buckets", "sketch")).alias("of")
+        ).select(*fingerprint, "node", "of.*"),
+        new_run_path(spark, "distinct-sets"),
     )
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    least = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    near = members.join(least.select("bucket", "low"), "bucket").select(F.col("node").alias("high"), "low")
-    clusters = connected_components(near)
+    clusters = connected_components(candidate_links(nodes, percent))
     in_cluster = clusters.select("node", F.col("component").alias("cluster"))
     in_cluster = in_cluster.union(in_cluster.select("cluster", "cluster").distinct())
     # Texts are shuffled whatever the number of candidates, so the cost grows evenly with the corpus.

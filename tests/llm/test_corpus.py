@@ -18,7 +18,7 @@ import corpus_pipeline
 from tablecare.llm.contamination import best_alignment, find_benchmark_items
 from tablecare.llm.elias_fano import EliasFano, encode
 from tablecare.llm.graph import connected_components
-from tablecare.llm.near_duplicates import near_duplicates
+from tablecare.llm.near_duplicates import candidate_links, near_duplicates
 from tablecare.llm.packing import binary_lengths, pack_documents
 from tablecare.llm.passages import remove_repeated_passages
 from tablecare.llm.quality import held_out, train, whole_sum
@@ -101,6 +101,18 @@ def test_near_duplicates_without_ids(spark):
     assert got == {(None, 3, False), (3, 3, True), (None, None, True), (4, 4, True)}
 
 
+def test_unlike_sets_in_one_bucket_part(spark):
+    r = random.Random(3)
+    sketches = [r.randbytes(240) for _ in range(6)]
+    near = lambda sketch: sketch[:200] + r.randbytes(40)
+    rows = [(k, [7, k % 2], x) for k, x in enumerate([*sketches[:2], near(sketches[1]), near(sketches[0]), near(sketches[1])])]
+    nodes = "node bigint, buckets array<bigint>, sketch binary"
+    assert {tuple(x) for x in candidate_links(spark.createDataFrame(rows, nodes), 80).collect()} == {(3, 0), (2, 1), (4, 1), (4, 2)}
+    # With no turn left, all that share a bucket stay together.
+    linked = candidate_links(spark.createDataFrame([(k, [7], x) for k, x in enumerate(sketches)], nodes), 80, pivots=2)
+    assert {tuple(x) for x in linked.collect()} == {(3, 2), (4, 2), (5, 2)}
+
+
 def _uncovered(units: list, width: int, counts: Counter) -> list[bool]:
     gone = [False] * len(units)
     for i in range(len(units) - width + 1):
