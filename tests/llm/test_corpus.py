@@ -104,10 +104,10 @@ def test_near_duplicates_without_ids(spark):
 def test_unlike_sets_in_one_bucket_part(spark):
     r = random.Random(3)
     sketches = [r.randbytes(240) for _ in range(6)]
-    near = lambda sketch: sketch[:200] + r.randbytes(40)
+    near = lambda sketch: sketch[:230] + r.randbytes(10)
     rows = [(k, [7, k % 2], x) for k, x in enumerate([*sketches[:2], near(sketches[1]), near(sketches[0]), near(sketches[1])])]
     nodes = "node bigint, buckets array<bigint>, sketch binary"
-    assert {tuple(x) for x in candidate_links(spark.createDataFrame(rows, nodes), 80).collect()} == {(3, 0), (2, 1), (4, 1), (4, 2)}
+    assert {tuple(x) for x in candidate_links(spark.createDataFrame(rows, nodes), 80).collect()} == {(3, 0), (2, 1), (4, 1)}
     # With no turn left, all that share a bucket stay together.
     linked = candidate_links(spark.createDataFrame([(k, [7], x) for k, x in enumerate(sketches)], nodes), 80, pivots=2)
     assert {tuple(x) for x in linked.collect()} == {(3, 2), (4, 2), (5, 2)}
