@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecare.llm.arrays import bound_batches, row_blocks, utf8
 from tablecare.llm.tokens import word_encoder
-from tablecare.sources.tables import new_run_path
+from tablecare.sources.tables import new_run_path, stage_table
 
 LONGEST = 2048
 END_ID = 1
@@ -68,7 +68,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = LONGEST, end
     cut = spark.read.parquet(path)
     before = Window.orderBy(F.desc("length"), "part").rowsBetween(Window.unboundedPreceding, -1)
     counts = cut.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
-    bases = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    # Written first, so that Spark knows the size of this small table before it plans the join
+    # and sends it to the pieces, rather than moving all ids to it.
+    bases = stage_table(
+        counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), new_run_path(spark, "packed-counts")
+    )
     return cut.join(bases, ["length", "part"]).select(
         "doc_id", "start", F.col("length").cast("bigint").alias("length"), "ids", "doc_tokens",
         (F.col("base") + F.col("place")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"),
