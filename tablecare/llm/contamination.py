@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.llm.arrays import LOWER_CODES, bound_batches, mix, row_blocks, utf8, words
+from tablecare.sources.tables import new_run_path, stage_table
 
 STEPS, SAMPLED, REPETITIONS = 14, 5, 12
 SHORT = 2 * STEPS
@@ -219,11 +220,12 @@ def find_benchmark_items(
         return find
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    found = None
+    # What a pass finds is written before the next one starts, so the driver never holds the items of all passes.
+    paths = []
     for index in _indexes(benchmark, percent, repetitions, item_bytes):
-        part = texts.mapInArrow(finder(index), ddl)
-        found = part if found is None else found.union(part)
-    return found
+        paths.append(new_run_path(docs.sparkSession, "benchmark-items"))
+        texts.mapInArrow(finder(index), ddl).write.parquet(paths[-1])
+    return docs.sparkSession.read.schema(ddl).parquet(*paths)
 
 
 def without_benchmark_items(
@@ -245,6 +247,9 @@ def without_benchmark_items(
 
         return clean
 
+    left = None
     for index in _indexes(benchmark, percent, repetitions, item_bytes):
-        docs = docs.mapInArrow(cleaner(index), docs.schema)
-    return docs
+        # What earlier passes left is written first, so the driver never holds the items of all passes.
+        rows = docs if left is None else stage_table(left, new_run_path(docs.sparkSession, "without-items"))
+        left = rows.mapInArrow(cleaner(index), docs.schema)
+    return left
