@@ -9,7 +9,8 @@ ascending ranges of doc_id; a second small folder tells how many ids lie before
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,41 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "start_in_part", "ids"])
 
-    found = spark.read.parquet(f"{path}/segments").mapInArrow(documents, _DOCUMENT)
+    return _placed(spark, path, spark.read.parquet(f"{path}/segments").mapInArrow(documents, _DOCUMENT))
+
+
+def fetch_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """The given documents of token files, as `read_token_files` returns them, without decoding the others.
+
+    Each segment is searched for the documents with selects in its coded doc_ids, and two
+    more selects in its boundaries tell where their ids lie. Documents that share a doc_id
+    all come; one that is not there gives no row.
+    """
+    wanted = sorted({int(x) for x in doc_ids})
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in (row for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist()):
+                owners, ends = EliasFano(s["doc_ids"]), EliasFano(s["ends"])
+                rows = []
+                for owner in wanted[bisect_left(wanted, s["first_id"]) : bisect_right(wanted, s["first_id"] + owners.top)]:
+                    at = bisect_left(range(owners.size), owner - s["first_id"], key=owners.select)
+                    while at < owners.size and owners.select(at) == owner - s["first_id"]:
+                        place = s["nulls"] + at
+                        start, end = ends.select(place - 1) if place else 0, ends.select(place)
+                        ids = np.frombuffer(s["ids"], f"<u{s['width']}", end - start, start * s["width"]).astype("<u4")
+                        rows.append({"doc_id": owner, "part": s["part"], "start_in_part": s["start"] + start, "ids": ids.tobytes()})
+                        at += 1
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_arrow(_DOCUMENT))
+
+    last = max(wanted, default=None)
+    segments = spark.read.parquet(f"{path}/segments").filter(F.col("first_id") <= F.lit(last))
+    return _placed(spark, path, segments.mapInArrow(documents, _DOCUMENT))
+
+
+def _placed(spark: SparkSession, path: str, found: DataFrame) -> DataFrame:
+    """Count the documents' starts from the beginning of the long array."""
     return found.join(spark.read.parquet(f"{path}/parts"), "part").select(
         "doc_id", (F.col("ids_before") + F.col("start_in_part")).alias("start"), "ids"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablecare.llm.contamination import best_alignment, find_benchmark_items
+from tablecare.llm.contamination import best_alignment, find_benchmark_items, without_benchmark_items
 from tablecare.llm.elias_fano import EliasFano, encode
 from tablecare.llm.graph import connected_components
 from tablecare.llm.near_duplicates import near_duplicates
@@ -25,7 +25,7 @@ from tablecare.llm.quality import held_out, train, whole_sum
 from tablecare.llm.revisits import canonical_url, resolve_revisits
 from tablecare.llm.sharding import balanced_shards
 from tablecare.llm.suffix_index import remove_repeated_strings
-from tablecare.llm.token_files import read_token_files, write_token_files
+from tablecare.llm.token_files import fetch_documents, read_token_files, write_token_files
 from tablecare.llm.tokens import word_encoder
 from tablecare.llm.vector_search import top_k
 from tablecare.llm.windows import Units, match_contexts
@@ -152,6 +152,10 @@ def test_token_files_and_packing(spark, docs, rows, tmp_path):
         want.add((i, start, ids[i]))
         start += len(ids[i]) // 4
     assert {(r[0], r[1], bytes(r[2])) for r in read_token_files(spark, str(tmp_path / "files")).collect()} == want
+    some = sorted(ids)[::3]
+    fetched = fetch_documents(spark, str(tmp_path / "files"), [*some, -5, 10**12]).collect()
+    assert sorted((r[0], r[1], bytes(r[2])) for r in fetched) == sorted(row for row in want if row[0] in some)
+    assert fetch_documents(spark, str(tmp_path / "files"), []).count() == 0
     pieces = pack_documents(docs, VOCABULARY, longest=64).collect()
     assert sorted(p["sequence_id"] for p in pieces) == list(range(len(pieces)))
     again: dict[int, bytes] = {}
@@ -204,6 +208,17 @@ def test_alignment_and_benchmark_search(spark):
     want = {(0, 1, 0, 100, 140), (1, 1, 2, 100, 139)}
     assert {tuple(x) for x in find_benchmark_items(df, items).collect()} == want
     assert {tuple(x) for x in find_benchmark_items(df, items, item_bytes=100).collect()} == want
+    clean = {r["doc_id"] for r in df.collect()} - {x[0] for x in want}
+    for size in (100, 1 << 20):
+        assert {r["doc_id"] for r in without_benchmark_items(df, items, item_bytes=size).collect()} == clean
+
+
+def test_fetching_repeated_and_unnamed_documents(spark, tmp_path):
+    rows = [(None, "a"), (None, "b c"), (5, "one"), (5, "two words"), (5, None), (9, "last"), (-3, "first")]
+    write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path / "files"), VOCABULARY, segment_ids=3)
+    every = {(r[0], r[1], bytes(r[2])) for r in read_token_files(spark, str(tmp_path / "files")).collect()}
+    got = {(r[0], r[1], bytes(r[2])) for r in fetch_documents(spark, str(tmp_path / "files"), [5, -3, 7]).collect()}
+    assert len(got) == 4 and got == {row for row in every if row[0] in (5, -3)}
 
 
 def test_benchmark_search_by_length_and_place_of_the_edit(spark):
