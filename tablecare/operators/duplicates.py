@@ -4,14 +4,15 @@ Rows are equal when every column is equal, NULL equal to NULL and text compared
 ignoring case and accents but not spaces. A repeated identifier is not a duplicate
 row: ids are reported and classified, never removed.
 
-Every operator here is skew-safe: a group of copies may hold a large share of all
-rows, so groups are reduced with map-side partial aggregation before any shuffle,
-and identical rows are numbered by their counts instead of one by one in one task.
+Equal rows are brought together by a hash of their comparison keys and then grouped on
+the keys themselves, so every row is shuffled once, however many copies a table has, and
+a task holds one partition at a time. A group of copies may hold a large share of all rows:
+such crowds are counted where they are read, before any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from tablecare.functions.text import fold, key_of
 
 # Identical rows are written out again in chunks of at most this many.
 EXPANDED_ROWS = 10_000
+# Copies of one row that are too many for one task to receive, and the share of rows looked at to notice them.
+CROWD = 100_000
+NOTICED = 0.01
 
 
 def _key(kind, c: Column) -> Column:
@@ -41,6 +45,22 @@ def with_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.withColumn("_h", F.xxhash64(*row_keys(df, cols)))
 
 
+def gathered(df: DataFrame, cols: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """What `work` makes of all rows, given to it with equal rows in one partition and their key hash in `_h`.
+
+    `work` has to group by `_h` first, which then needs no further shuffle. Rows of crowds,
+    noticed in a sample, come in a second call with True, still where they were read: grouping
+    them reduces them before they are shuffled. The sample only decides on the way a row takes.
+    """
+    hashed = df.withColumn("_h", F.hash(*row_keys(df, cols)))
+    seen = hashed.select("_h").sample(NOTICED, 1).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    crowds = [h for h, _ in seen.filter(F.col("_n") >= CROWD * NOTICED).collect()]
+    if not crowds:
+        return work(hashed.repartition("_h"), False)
+    crowded = F.col("_h").isin(crowds)
+    return work(hashed.filter(~crowded).repartition("_h"), False).unionByName(work(hashed.filter(crowded), True))
+
+
 def split_by_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into (certainly unique, possibly repeated) by a 64-bit hash of their keys.
 
@@ -80,36 +100,29 @@ def grouping_keys(df: DataFrame, cols: Sequence[str] | None = None) -> list[Colu
     return [keys[i] for i in order]
 
 
-def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per group of equal rows: the first in order of all columns.
+def equal_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per group of equal rows: `first` (the group's first row as a struct) and `n_copies`.
 
-    Rows with a unique key hash pass through untouched. The others are reduced by an
-    aggregation rather than a window: partial aggregation collapses copies inside
-    each input partition, so a very large group of copies never reaches one task whole.
+    Identical rows are counted by hash before the groups are sorted for their first rows.
     """
     cols = list(cols or df.columns)
-    kept = [*cols, *(["_h"] if "_h" in df.columns else [])]
-    unique, repeated = split_by_key_hash(df.select(*[F.col(f"`{c}`") for c in kept]), cols)
-    keys = grouping_keys(repeated, cols)
-    kept = repeated.groupBy(*keys).agg(first_row(cols).alias("_row")).select(
-        *[F.col("_row").getField(c).alias(c) for c in cols]
-    )
-    return unique.unionByName(kept)
 
+    def reduced(rows: DataFrame, crowded: bool) -> DataFrame:
+        counted = rows.groupBy("_h", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+        return counted.groupBy("_h", *grouping_keys(counted, cols)).agg(first_row(cols).alias("first"), F.sum("_n").alias("n_copies"))
 
-def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per group of equal rows with more than one copy.
+    return gathered(df.select(*[F.col(f"`{c}`") for c in cols]), cols, reduced).select("first", "n_copies")
 
-    Columns: `first` (the group's first row as a struct) and `n_copies`.
-    """
+
+def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per group of equal rows: the first in order of all columns."""
     cols = list(cols or df.columns)
-    _, repeated = split_by_key_hash(df, cols)
-    return (
-        repeated.groupBy(*grouping_keys(repeated, cols))
-        .agg(first_row(cols).alias("first"), F.count(F.lit(1)).alias("n_copies"))
-        .filter(F.col("n_copies") > 1)
-        .select("first", "n_copies")
-    )
+    return equal_rows(df, cols).select(*[F.col("first").getField(c).alias(c) for c in cols])
+
+
+def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per group of equal rows with more than one copy: `first` and `n_copies`, as in `equal_rows`."""
+    return equal_rows(df, cols).filter(F.col("n_copies") > 1)
 
 
 def row_text(first: Column, df: DataFrame, cols: Sequence[str] | None = None, sep: str = "|") -> Column:
@@ -134,27 +147,26 @@ def number_duplicates(
     """Add `name` = 1..n within each group of rows equal on `cols`, in order of `order`.
 
     `cols` defaults to all columns and `order` to `cols`; rows are numbered by their
-    `order` values by code point, NULLs first, then by all columns. Rows whose key hash is
-    unique are alone in their group and get 1 without further work. Of the others,
-    identical rows are counted by partial aggregation, a window over the different rows
-    of each group gives every count its offset, and each count is then written out again
-    as rows, in chunks of EXPANDED_ROWS that are spread over the cluster. So a group of
-    millions of identical rows never lands in one task.
+    `order` values by code point, NULLs first, then by all columns. Identical rows are
+    counted, a window over the different rows of each group gives every count its offset,
+    and each count is then written out again as rows. For crowds that happens in chunks of
+    EXPANDED_ROWS that are spread over the cluster, so a group of millions of identical rows
+    never lands in one task.
     """
     cols = list(cols or df.columns)
     order = list(order or cols)
-    unique, repeated = split_by_key_hash(df, cols)
-    exact = F.struct(*[F.col(f"`{c}`") for c in [*order, *(c for c in df.columns if c not in order)]])
-    counts = repeated.select(exact.alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_c"))
+    order += [c for c in df.columns if c not in order]
     types = {f.name: f.dataType for f in df.schema.fields}
-    group_keys = [_key(types[c], F.col("_row").getField(c)) for c in cols]
-    before = Window.partitionBy(*group_keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("_c").over(before), F.lit(0))
-    flat = counts.select(*[F.col("_row").getField(c).alias(c) for c in df.columns], "_c", offset.alias("_off"))
-    numbered = write_out(flat, "_c", "_n").select(
-        *[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name)
-    )
-    return unique.withColumn(name, F.lit(1)).unionByName(numbered)
+
+    def numbered(rows: DataFrame, crowded: bool) -> DataFrame:
+        counts = rows.groupBy("_h", *[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+        group = Window.partitionBy("_h", *[_key(types[c], F.col(f"`{c}`")) for c in cols])
+        before = group.orderBy(*[F.col(f"`{c}`") for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+        flat = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+        written = write_out(flat, "_c", "_n") if crowded else flat.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), "_c")))
+        return written.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name))
+
+    return gathered(df, cols, numbered)
 
 
 def write_out(df: DataFrame, count: str, name: str) -> DataFrame:
@@ -227,7 +239,19 @@ def classify_repeated_ids(df: DataFrame, id_col: str, id_expr: Column | None = N
     )
 
 
+def count_groups(df: DataFrame, *keys: Column) -> DataFrame:
+    """The sizes `n_copies` of the groups of rows with equal keys, NULL equal to NULL."""
+    named = df.select(*[key.alias(f"k{i}") for i, key in enumerate(keys)])
+    counted = lambda rows, crowded: rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return gathered(named, named.columns, counted).select("n_copies")
+
+
+def count_surplus(df: DataFrame, *keys: Column, name: str = "n_surplus") -> DataFrame:
+    """One row: how many rows there are beyond the first of each group of equal keys, NULL equal to NULL."""
+    return count_groups(df, *keys).agg(F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0)).alias(name))
+
+
 def find_surplus_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per surplus copy (n - 1 per group of n equal rows)."""
-    groups = duplicate_groups(df, cols)
-    return groups.select(F.explode(F.sequence(F.lit(2), F.col("n_copies"))).alias("copy"))
+    groups = count_groups(df, *row_keys(df, cols)).filter(F.col("n_copies") > 1)
+    return groups.select(F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n_copies"))).alias("copy"))

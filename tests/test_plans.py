@@ -23,8 +23,8 @@ def test_narrow_jobs_do_not_shuffle(spark, sf0001):
 
 def test_production_dedupe_groups_only_possible_copies(spark, sf0001):
     plan = plan_of(production.clean_production_log(read_register(spark, sf0001, "production_log")))
-    assert "xxhash64" in plan
-    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(_h" in plan
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
     assert plan.count("SortAggregate") == 2
 
 
