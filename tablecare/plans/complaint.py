@@ -17,7 +17,7 @@ from tablecare.functions.text import fold, normalize_id, strip
 from tablecare.operators import audit, duplicates, review
 from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.production import label_changed
-from tablecare.plans.summary import count_true, group_surplus, to_rules
+from tablecare.plans.summary import count_true, to_rules
 from tablecare.sources.schemas import COMPLAIN_CLEAN
 
 COLUMNS = COMPLAIN_CLEAN.names
@@ -98,7 +98,7 @@ def complaint_rules() -> dict[str, Column]:
 
 def complaint_grouped(raw: DataFrame) -> DataFrame:
     """One-row aggregate of the rule that needs grouping: repeated ids."""
-    return raw.agg(group_surplus(fold(normalize_id("complain_id"))).alias("repeated_id_surplus"))
+    return duplicates.count_surplus(raw, fold(normalize_id("complain_id")), name="repeated_id_surplus")
 
 
 SUMMARY_ORDER = [
@@ -108,14 +108,13 @@ SUMMARY_ORDER = [
 
 
 def complaint_summary(raw: DataFrame) -> DataFrame:
-    """(rule, n_rows) tally of the complaint job, computed in one aggregation."""
+    """(rule, n_rows) tally of the complaint job, one pass over the rows plus the repeated ids."""
     wide = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         *[count_true(c).alias(k) for k, c in complaint_rules().items()],
-        group_surplus(fold(normalize_id("complain_id"))).alias("repeated_id_surplus"),
         F.count(F.lit(1)).alias("cleaned_rows"),
     )
-    return to_rules(wide, SUMMARY_ORDER)
+    return to_rules(wide.crossJoin(complaint_grouped(raw)), SUMMARY_ORDER)
 
 
 def complaint_checks(cleaned: DataFrame) -> DataFrame:

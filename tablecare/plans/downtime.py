@@ -17,7 +17,7 @@ from tablecare.functions.text import fold
 from tablecare.operators import audit, duplicates, review
 from tablecare.plans.common import JobResult, run_cleaning_job
 from tablecare.plans.production import label_changed
-from tablecare.plans.summary import count_true, group_surplus, to_rules
+from tablecare.plans.summary import count_true, to_rules
 from tablecare.sources.schemas import DOWNTIME_CLEAN, DOWNTIME_RAW
 
 COLUMNS = DOWNTIME_CLEAN.names
@@ -61,10 +61,8 @@ def downtime_rules() -> dict[str, Column]:
 
 def downtime_grouped(raw: DataFrame) -> DataFrame:
     """One-row aggregate of the rules that need grouping: repeated ids and duplicate rows."""
-    return raw.agg(
-        group_surplus(fold("downtime_id")).alias("repeated_id_surplus"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*duplicates.row_keys(raw)))).alias("duplicate_row_surplus"),
-    )
+    ids = duplicates.count_surplus(raw, fold("downtime_id"), name="repeated_id_surplus")
+    return ids.crossJoin(duplicates.count_surplus(raw, *duplicates.row_keys(raw), name="duplicate_row_surplus"))
 
 
 SUMMARY_ORDER = [
@@ -74,15 +72,13 @@ SUMMARY_ORDER = [
 
 
 def downtime_summary(raw: DataFrame) -> DataFrame:
-    """(rule, n_rows) tally of the downtime job, computed in one aggregation."""
+    """(rule, n_rows) tally of the downtime job: one pass over the rows plus the rules that need grouping."""
     wide = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         *[count_true(c).alias(k) for k, c in downtime_rules().items()],
-        group_surplus(fold("downtime_id")).alias("repeated_id_surplus"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*duplicates.row_keys(raw)))).alias("duplicate_row_surplus"),
         F.count(F.lit(1)).alias("cleaned_rows"),
     )
-    return to_rules(wide, SUMMARY_ORDER)
+    return to_rules(wide.crossJoin(downtime_grouped(raw)), SUMMARY_ORDER)
 
 
 def downtime_checks(cleaned: DataFrame) -> DataFrame:

@@ -13,15 +13,6 @@ def count_true(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def group_surplus(key: Column) -> Column:
-    """Rows beyond the first of each group of `key`, NULL being one group.
-
-    Equals the sum of n - 1 over groups of n rows, computed as rows minus groups.
-    """
-    groups = F.count_distinct(key) + F.when(F.count_if(key.isNull()) > 0, F.lit(1)).otherwise(F.lit(0))
-    return F.count(F.lit(1)) - groups
-
-
 def to_rules(wide: DataFrame, order: Sequence[str]) -> DataFrame:
     """Turn a one-row aggregate into (rule, n_rows) rows in the given order."""
     pairs = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_rows")) for r in order]
