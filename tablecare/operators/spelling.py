@@ -77,10 +77,10 @@ def near_pairs(items: DataFrame, text: str, max_edits: int = 1) -> DataFrame:
 
 def spelling_groups(df: DataFrame, col: str) -> DataFrame:
     """Non-null values grouped ignoring case and accents: (name, n_rows), name the smallest spelling."""
+    spellings = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
     return (
-        df.filter(F.col(col).isNotNull())
-        .groupBy(fold(col).alias("_key"))
-        .agg(F.min(col).alias("name"), F.count(F.lit(1)).alias("n_rows"))
+        spellings.groupBy(fold("name").alias("_key"))
+        .agg(F.min("name").alias("name"), F.sum("n_rows").alias("n_rows"))
         .drop("_key")
     )
 
