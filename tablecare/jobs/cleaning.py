@@ -302,14 +302,14 @@ def _reported(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
         {"_date": production.read_date_column("date"), "_line": production_line("line_number")}
     )
     prod_keys = ["_date", "_line", "shift", "product_id", "product_name", "production_volume"]
+    # Only these two columns differ from their standardized forms.
     prod_num = duplicates.number_duplicates(
-        prod_std.select(*prod_keys, *[F.col(c).alias(f"_raw_{c}") for c in prod.columns]), prod_keys
+        prod_std.select(*prod_keys, F.col("date").alias("_raw_date"), F.col("line_number").alias("_raw_line_number")), prod_keys
     )
     prod_flag = (
-        audit.is_null_any([f"_raw_{c}" for c in prod.columns])
-        | (F.col("_raw_product_id") == 0)
-        | (F.col("_raw_production_volume") == 0)
-        | (F.col("_raw_production_volume") < 0)
+        audit.is_null_any(["_raw_date", "_raw_line_number", "shift", "product_id", "product_name", "production_volume"])
+        | (F.col("product_id") == 0)
+        | (F.col("production_volume") <= 0)
         | F.col("_raw_date").contains("/")
         | (F.col("row_num") > 1)
     )
