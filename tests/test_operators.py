@@ -12,8 +12,10 @@ from tablecare.functions.dates import ISO, read_date
 from tablecare.functions.labels import complaint_category, complaint_line, downtime_line, production_line
 from tablecare.functions.text import fold, fold_text
 from tablecare.operators import audit, duplicates, repair, review, spelling
-from tablecare.plans import hold, production
+from tablecare.plans import downtime, hold, production
 from tablecare.sources.schemas import PRODUCTION_RAW
+from tablecare.sources.tables import read_register
+from tablecare.streaming import read_register_stream, start_dedupe_production
 
 
 def rows(df, *cols):
@@ -444,3 +446,45 @@ def test_positions_of_many_identical_rows(spark):
     assert rows(got.groupBy("x").agg(F.min("position"), F.max("position"), F.count_distinct("position")).orderBy("x")) == [
         (None, 1, 2, 2), ("a", 3, 3, 1), ("b", 4, 25_003, 25_000), ("c", 25_004, 25_004, 1)
     ]
+
+
+def test_crowds_of_copies_are_counted_like_other_rows(spark, monkeypatch):
+    # Made-up rows: one value on 3,000 rows in two spellings, the others twice each.
+    df = spark.range(4000).selectExpr("if(id < 3000, if(id % 2 = 0, 'Jam', 'jam'), cast(id div 2 as string)) as name")
+    plain = sorted(rows(duplicates.number_duplicates(df)))
+    monkeypatch.setattr(duplicates, "CROWD", 500)
+    numbered = duplicates.number_duplicates(df)
+    assert "Union" in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(rows(numbered)) == plain
+    assert sorted(n for _, n in plain)[-1] == 3000 and len(plain) == 4000
+    assert sorted(rows(duplicates.duplicate_groups(df), "n_copies"))[-2:] == [(2,), (3000,)]
+    assert duplicates.find_surplus_rows(df).count() == 2999 + 500
+
+
+def test_distinct_spellings_are_counted_before_they_are_sorted(spark):
+    # Made-up names. Aggregating text needs sorted rows, so the rows have to be counted by hash before.
+    df = spark.createDataFrame([("Jam",), ("jam",), ("Jam",), ("Soup",), (None,)], "name string")
+    for out in (review.distinct_values(df, "name"), spelling.spelling_groups(df, "name")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortAggregate") < plan.index("HashAggregate")
+    assert sorted(rows(review.distinct_values(df, "name")), key=str) == [("Jam", 2, 3), ("Soup", 1, 1), (None, 0, 1)]
+
+
+def test_tallies_do_not_collect_distinct_rows_where_they_are_read(spark, sf0001):
+    tallies = {"production_log": production.production_summary, "downtime_register": downtime.downtime_summary}
+    for name, tally in tallies.items():
+        plan = tally(read_register(spark, sf0001, name))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Expand" not in plan and "distinct" not in plan.lower() and "RepartitionByExpression" in plan
+
+
+def test_written_rows_are_remembered_on_disk(spark, tmp_path):
+    # Made-up production row, arriving twice in different date layouts.
+    arrived = [("2025-01-05", "Line 1", "DS", 7, "Soup", 1.0), ("5/1/2025", "line 1", "DS", 7, "soup", 1.0)]
+    spark.createDataFrame(arrived, PRODUCTION_RAW).write.parquet(str(tmp_path / "in"))
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    stream = read_register_stream(spark, str(tmp_path / "in"), "production_log")
+    start_dedupe_production(stream, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get(name, None) == before
