@@ -6,15 +6,17 @@ row: ids are reported and classified, never removed.
 
 Equal rows are brought together by a hash of their comparison keys and then grouped on
 the keys themselves, so every row is shuffled once, however many copies a table has, and
-a task holds one partition at a time. A group of copies may hold a large share of all rows:
-such crowds are counted where they are read, before any shuffle.
+a task holds one partition at a time. The hash leaves out measured numbers, so rows that
+differ in nothing else travel side by side and take few bytes. A group of copies may hold a
+large share of all rows: such crowds are counted where they are read, before any shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType, LongType, StringType
 
@@ -25,6 +27,8 @@ EXPANDED_ROWS = 10_000
 # Copies of one row that are too many for one task to receive, and the share of rows looked at to notice them.
 CROWD = 100_000
 NOTICED = 0.01
+# Rows that a task receives on average, at most, when equal rows are gathered.
+ROWS_PER_TASK = 250_000
 
 
 def _key(kind, c: Column) -> Column:
@@ -48,17 +52,30 @@ def with_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 def gathered(df: DataFrame, cols: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """What `work` makes of all rows, given to it with equal rows in one partition and their key hash in `_h`.
 
-    `work` has to group by `_h` first, which then needs no further shuffle. Rows of crowds,
+    `work` has to group by `_h` first, which then needs no further shuffle. The hash covers
+    the columns that are not floating-point numbers, if there are any. Rows of crowds,
     noticed in a sample, come in a second call with True, still where they were read: grouping
-    them reduces them before they are shuffled. The sample only decides on the way a row takes.
+    them reduces them before they are shuffled. The sample only decides on the way a row takes
+    and on the number of partitions, which grows with the rows: well compressed rows would
+    otherwise be put together by their bytes until a task has too many.
     """
-    hashed = df.withColumn("_h", F.hash(*row_keys(df, cols)))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    named = [c for c in cols if not isinstance(types[c], (DoubleType, FloatType))]
+    hashed = df.withColumn("_h", F.hash(*row_keys(df, named or cols)))
     seen = hashed.select("_h").sample(NOTICED, 1).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    crowds = [h for h, _ in seen.filter(F.col("_n") >= CROWD * NOTICED).collect()]
+    crowd = F.when(F.col("_n") >= CROWD * NOTICED, F.col("_h"))
+    n_seen, crowds = seen.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.collect_list(crowd)).first()
+    size = partitions_for(df.sparkSession, n_seen / NOTICED)
     if not crowds:
-        return work(hashed.repartition("_h"), False)
+        return work(hashed.repartition(*size, "_h"), False)
     crowded = F.col("_h").isin(crowds)
-    return work(hashed.filter(~crowded).repartition("_h"), False).unionByName(work(hashed.filter(crowded), True))
+    return work(hashed.filter(~crowded).repartition(*size, "_h"), False).unionByName(work(hashed.filter(crowded), True))
+
+
+def partitions_for(spark: SparkSession, n_rows: float) -> list[int]:
+    """The number of partitions to shuffle so many rows into, as an argument of `repartition`; none where few rows need no number."""
+    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    return [max(tasks, spark.sparkContext.defaultParallelism)] if tasks > 1 else []
 
 
 def split_by_key_hash(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:

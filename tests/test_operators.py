@@ -488,3 +488,19 @@ def test_written_rows_are_remembered_on_disk(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
     assert spark.conf.get(name, None) == before
+
+
+def test_rows_that_differ_only_in_a_measured_number_travel_together(spark, monkeypatch):
+    # Made-up rows: 40 names with 100 volumes each, every row twice.
+    df = spark.range(8000).selectExpr("concat('Jam ', id % 40) as name", "cast(id div 40 % 100 as double) as volume")
+    monkeypatch.setattr(duplicates, "ROWS_PER_TASK", 100)
+    seen = []
+
+    def look(gathered, crowded):
+        seen.append(gathered.rdd.getNumPartitions())
+        return gathered.groupBy("name").agg(F.count_distinct("_h").alias("hashes"))
+
+    assert {n for n, in rows(duplicates.gathered(df, df.columns, look), "hashes")} == {1}
+    assert seen[0] > 40
+    assert {n for _, n in rows(duplicates.equal_rows(df))} == {2} and duplicates.equal_rows(df).count() == 4000
+    assert duplicates.find_surplus_rows(df).count() == 4000
