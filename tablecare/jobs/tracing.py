@@ -34,7 +34,9 @@ def trace_complained_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     log = production.standardize_production_log(read_register(spark, data_dir, "production_log"))
     log = log.withColumns({"production_date": F.col("date"), "line": fold("line_number")})
     batch = ["production_date", "line", "product_id"]
-    made = log.join(batches.select(batch), batch, "left_semi")
+    # Sorted and grouped in partitions whose number grows with the log, so that a task's memory does not.
+    named = log.filter("production_date is not null and line is not null and product_id is not null")
+    made = named.repartition(*duplicates.partitions_for(spark, log.count()), *batch).join(batches.select(batch), batch, "left_semi")
     rows = made.groupBy(*batch, *duplicates.row_keys(made, ["shift", "product_name", "production_volume"])).agg(F.lit(1))
     produced = rows.groupBy(*batch).agg(F.count(F.lit(1)).alias("production_rows"), F.sum("_k2").alias("production_volume"))
 

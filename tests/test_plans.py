@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tablecare.jobs import audits, cleaning, cross, duplicates, repairs, reviews
+from tablecare.jobs import audits, cleaning, cross, duplicates, repairs, reviews, tracing
+from tablecare.operators import duplicates as operators
 from tablecare.plans import complaint, downtime, hold, production
 from tablecare.sources.tables import read_register
 
@@ -60,3 +61,9 @@ def test_projections_are_pruned(spark, sf0001):
     assert "ReadSchema: struct<hold_id:string,hold_date:string>" in plan
     plan = plan_of(repairs.standardize_complain_categories(spark, sf0001))
     assert "ReadSchema: struct<complain_id:string,complain_category:string>" in plan
+
+
+def test_partitions_of_a_traced_log_grow_with_its_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", 100)
+    plan = plan_of(tracing.trace_complained_batches(spark, sf0001))
+    assert "80), REPARTITION_BY_NUM" in plan
