@@ -16,7 +16,7 @@ from tablecare.functions.dates import ISO, read_date
 from tablecare.functions.labels import production_line
 from tablecare.functions.text import fold, normalize_id
 from tablecare.jobs import sqlparts as q
-from tablecare.operators import audit, duplicates
+from tablecare.operators import audit, duplicates, spelling
 from tablecare.plans import complaint, downtime, hold, production
 from tablecare.plans.summary import count_true
 from tablecare.sources.tables import new_run_path, publish_tables, published_root, read_register, stage_table, write_cleaned
@@ -156,11 +156,17 @@ FROM complain_register""",
 
 
 def cleaned_registers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What the four cleaning jobs make of the raw registers of a folder."""
+    """What the four cleaning jobs make of the raw registers of a folder.
+
+    The few suggested names are written first, so that they are known to be small and are sent
+    to the holds, which would be shuffled otherwise.
+    """
+    holds = read_register(spark, data_dir, "hold_register")
+    suggestions = stage_table(spelling.suggest_spellings(holds, "name"), new_run_path(spark, "suggestions"))
     return {
         "production_log": production.clean_production_log(read_register(spark, data_dir, "production_log")),
         "downtime_register": downtime.clean_downtime_register(read_register(spark, data_dir, "downtime_register")),
-        "hold_register": hold.clean_hold_register(read_register(spark, data_dir, "hold_register")),
+        "hold_register": hold.clean_hold_register(holds, "raise", suggestions),
         "complain_register": complaint.clean_complain_register(read_register(spark, data_dir, "complain_register")),
     }
 

@@ -67,3 +67,10 @@ def test_partitions_of_a_traced_log_grow_with_its_rows(spark, sf0001, monkeypatc
     monkeypatch.setattr(operators, "ROWS_PER_TASK", 100)
     plan = plan_of(tracing.trace_complained_batches(spark, sf0001))
     assert "80), REPARTITION_BY_NUM" in plan
+
+
+def test_cleaned_holds_are_not_shuffled(spark, sf0001):
+    plan = plan_of(cleaning.cleaned_registers(spark, sf0001)["hold_register"])
+    # Only the few suggested names are gathered, and then sent to the holds.
+    assert plan.count("hold_register.parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
