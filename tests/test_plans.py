@@ -74,3 +74,9 @@ def test_cleaned_holds_are_not_shuffled(spark, sf0001):
     # Only the few suggested names are gathered, and then sent to the holds.
     assert plan.count("hold_register.parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_an_increment_is_shuffled_once_with_the_rows_it_may_repeat(spark, sf0001):
+    raw = read_register(spark, sf0001, "production_log")
+    plan = plan_of(production.increment_rows(production.standardize_production_log(raw), raw))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
