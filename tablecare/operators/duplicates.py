@@ -27,8 +27,9 @@ EXPANDED_ROWS = 10_000
 # Copies of one row that are too many for one task to receive, and the share of rows looked at to notice them.
 CROWD = 100_000
 NOTICED = 0.01
-# Rows that a task receives on average, at most, when equal rows are gathered.
+# Rows that a task receives on average when equal rows are gathered: the first figure, or up to the second before tasks have to hold the rows they send.
 ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 2_500_000
 
 
 def _key(kind, c: Column) -> Column:
@@ -73,8 +74,14 @@ def gathered(df: DataFrame, cols: Sequence[str], work: Callable[[DataFrame, bool
 
 
 def partitions_for(spark: SparkSession, n_rows: float) -> list[int]:
-    """The number of partitions to shuffle so many rows into, as an argument of `repartition`; none where few rows need no number."""
-    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    """The number of partitions to shuffle so many rows into, as an argument of `repartition`; none where few rows need no number.
+
+    Up to `spark.shuffle.sort.bypassMergeThreshold` partitions, rows are written as they are
+    read. Beyond, a task holds all the rows that it reads, and one split of a well compressed
+    file can have tens of millions. So tasks receive more rows before there are more partitions.
+    """
+    direct = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = min(math.ceil(n_rows / ROWS_PER_TASK), max(direct, math.ceil(n_rows / MOST_ROWS_PER_TASK)))
     return [max(tasks, spark.sparkContext.defaultParallelism)] if tasks > 1 else []
 
 

@@ -504,3 +504,10 @@ def test_rows_that_differ_only_in_a_measured_number_travel_together(spark, monke
     assert seen[0] > 40
     assert {n for _, n in rows(duplicates.equal_rows(df))} == {2} and duplicates.equal_rows(df).count() == 4000
     assert duplicates.find_surplus_rows(df).count() == 4000
+
+
+def test_tasks_receive_more_rows_before_they_have_to_hold_what_they_send(spark):
+    assert duplicates.partitions_for(spark, 100_000) == []
+    assert duplicates.partitions_for(spark, 40_000_000) == [160]
+    assert duplicates.partitions_for(spark, 480_000_000) == [200]
+    assert duplicates.partitions_for(spark, 600_000_000) == [240]
