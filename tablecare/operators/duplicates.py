@@ -127,12 +127,13 @@ def grouping_keys(df: DataFrame, cols: Sequence[str] | None = None) -> list[Colu
 def equal_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per group of equal rows: `first` (the group's first row as a struct) and `n_copies`.
 
-    Identical rows are counted by hash before the groups are sorted for their first rows.
+    Groups are sorted for their first rows. Identical rows of crowds are counted by hash before that.
     """
     cols = list(cols or df.columns)
 
     def reduced(rows: DataFrame, crowded: bool) -> DataFrame:
-        counted = rows.groupBy("_h", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+        one = F.lit(1).cast("bigint").alias("_n")
+        counted = rows.groupBy("_h", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n")) if crowded else rows.select("*", one)
         return counted.groupBy("_h", *grouping_keys(counted, cols)).agg(first_row(cols).alias("first"), F.sum("_n").alias("n_copies"))
 
     return gathered(df.select(*[F.col(f"`{c}`") for c in cols]), cols, reduced).select("first", "n_copies")

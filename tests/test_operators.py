@@ -511,3 +511,11 @@ def test_tasks_receive_more_rows_before_they_have_to_hold_what_they_send(spark):
     assert duplicates.partitions_for(spark, 40_000_000) == [160]
     assert duplicates.partitions_for(spark, 480_000_000) == [200]
     assert duplicates.partitions_for(spark, 600_000_000) == [240]
+
+
+def test_rows_outside_crowds_are_only_sorted(spark):
+    df = spark.createDataFrame([("Jam", 1.0), ("jam", 1.0), ("Jam", 1.0), ("Soup", 2.0)], "name string, volume double")
+    groups = duplicates.equal_rows(df)
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+    assert sorted(rows(groups.select("first.name", "n_copies"))) == [("Jam", 3), ("Soup", 1)]
