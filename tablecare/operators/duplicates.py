@@ -172,11 +172,10 @@ def number_duplicates(
     """Add `name` = 1..n within each group of rows equal on `cols`, in order of `order`.
 
     `cols` defaults to all columns and `order` to `cols`; rows are numbered by their
-    `order` values by code point, NULLs first, then by all columns. Identical rows are
-    counted, a window over the different rows of each group gives every count its offset,
-    and each count is then written out again as rows. For crowds that happens in chunks of
-    EXPANDED_ROWS that are spread over the cluster, so a group of millions of identical rows
-    never lands in one task.
+    `order` values by code point, NULLs first, then by all columns. Identical rows of crowds
+    are counted, a window over the different rows of each group gives every count its offset,
+    and each count is then written out again as rows, in chunks of EXPANDED_ROWS that are
+    spread over the cluster. So a group of millions of identical rows never lands in one task.
     """
     cols = list(cols or df.columns)
     order = list(order or cols)
@@ -184,12 +183,14 @@ def number_duplicates(
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def numbered(rows: DataFrame, crowded: bool) -> DataFrame:
-        counts = rows.groupBy("_h", *[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-        group = Window.partitionBy("_h", *[_key(types[c], F.col(f"`{c}`")) for c in cols])
-        before = group.orderBy(*[F.col(f"`{c}`") for c in order]).rowsBetween(Window.unboundedPreceding, -1)
-        flat = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        written = write_out(flat, "_c", "_n") if crowded else flat.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), "_c")))
-        return written.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + F.col("_n")).cast("int").alias(name))
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        group = Window.partitionBy("_h", *[_key(types[c], F.col(f"`{c}`")) for c in cols]).orderBy(*[F.col(f"`{c}`") for c in order])
+        if not crowded:
+            return rows.select(*columns, F.row_number().over(group).alias(name))
+        counts = rows.groupBy("_h", *columns).agg(F.count(F.lit(1)).alias("_c"))
+        offset = F.coalesce(F.sum("_c").over(group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        written = write_out(counts.withColumn("_off", offset), "_c", "_n")
+        return written.select(*columns, (F.col("_off") + F.col("_n")).cast("int").alias(name))
 
     return gathered(df, cols, numbered)
 

@@ -519,3 +519,11 @@ def test_rows_outside_crowds_are_only_sorted(spark):
     plan = groups._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" in plan and "HashAggregate" not in plan
     assert sorted(rows(groups.select("first.name", "n_copies"))) == [("Jam", 3), ("Soup", 1)]
+
+
+def test_rows_outside_crowds_are_numbered_where_they_are_sorted(spark):
+    df = spark.createDataFrame([("jam", 1.0), ("Jam", 1.0), ("Jam", 1.0), (None, 2.0)], "name string, volume double")
+    numbered = duplicates.number_duplicates(df)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
+    assert sorted(rows(numbered, "row_num", "name"), key=str) == [(1, "Jam"), (1, None), (2, "Jam"), (3, "jam")]
