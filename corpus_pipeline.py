@@ -19,6 +19,8 @@ from tablecare.llm.queries import QUALITY_THRESHOLD, VOCABULARY
 from tablecare.llm.suffix_index import remove_repeated_strings
 from tablecare.sources.tables import new_run_path, stage_table
 
+PASSAGE_WORDS = 35
+
 
 def free_name(docs: DataFrame, name: str) -> str:
     """A column name that the documents do not have yet."""
@@ -54,13 +56,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs more than once; documents left blank go.
+    """Remove every string of 400 bytes and every passage of 35 words that occurs more than once; documents left blank go.
+
+    Most passages of 50 or 60 words have fewer than 400 bytes, so strings alone would leave them in.
 
     n_chars is counted again, and all other columns stay as they are.
     """
     others = {f"kept_{k}": name for k, name in enumerate(docs.columns) if name not in ("doc_id", "text", "n_chars")}
     left = remove_repeated_strings(
-        docs.select("doc_id", "text", *[F.col(f"`{name}`").alias(k) for k, name in others.items()]), carry=tuple(others), as_text=True
+        docs.select("doc_id", "text", *[F.col(f"`{name}`").alias(k) for k, name in others.items()]),
+        carry=tuple(others), as_text=True, passage_words=PASSAGE_WORDS,
     )
     cut = left.filter("n_removed = 0 or content rlike '[^ \\\\s]'")
     own = {"doc_id": F.col("doc_id"), "text": F.col("content"), "n_chars": F.length("content").cast("bigint")}

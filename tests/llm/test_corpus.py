@@ -137,6 +137,23 @@ def test_repeated_strings(docs, rows, batches, most):
     assert {(r[0], bytes(r[1]), *r[2:]) for r in got} == want
 
 
+def test_repeated_strings_and_passages(docs, rows):
+    data = {i: (t or "").encode() for i, t, *_ in rows}
+    found = {i: list(re.finditer(rb"[^\x20\x09-\x0D]+", b)) for i, b in data.items()}
+    strings, passages = _windows(data.values(), 60), _windows([[m[0] for m in w] for w in found.values()], 9)
+    want = set()
+    for i, b in data.items():
+        gone = _uncovered(b, 60, strings)
+        words = found[i]
+        starts = [*(m.start() for m in words), len(b)]
+        for k, repeated in enumerate(_uncovered([m[0] for m in words], 9, passages)):
+            if repeated:
+                gone[starts[k] : starts[k + 1]] = [True] * (starts[k + 1] - starts[k])
+        want.add((i, bytes(x for x, g in zip(b, gone) if not g), len(b), sum(gone)))
+    got = remove_repeated_strings(docs, 60, passage_words=9).collect()
+    assert {(r[0], bytes(r[1]), *r[2:4]) for r in got} == want
+
+
 def test_elias_fano():
     for values in ([], [0], [5, 5, 5], [0, 1, 2, 3, 1 << 40], np.cumsum(np.random.default_rng(1).integers(0, 900, 1000)).tolist()):
         coded = EliasFano(encode(np.array(values, np.int64)))
@@ -322,6 +339,17 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
     assert got == sorted([(5, repeated), (None, unnamed), (7, half_named), (9, single)], key=str)
 
 
+def test_pipeline_removes_short_repeated_passages(spark):
+    r = random.Random(9)
+    line = lambda n: " ".join(f"w{r.randrange(900)}" for _ in range(n))
+    passage, parts = line(55), [(line(80), line(80)) for _ in range(3)]
+    assert len(passage) < 400
+    texts = [f"{parts[0][0]}\n{passage}\n{parts[0][1]}", f"{parts[1][0]} {passage}  {parts[1][1]}", "  ".join(parts[2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = dict(map(tuple, corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()))
+    assert got == {0: "\n".join(parts[0]), 1: " ".join(parts[1]), 2: texts[2]}
+
+
 def test_pipeline_drops_benchmark_items_without_doc_id(spark, tmp_path):
     item = " ".join(f"v{i}" for i in range(30))
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
